@@ -24,12 +24,17 @@ from martkit.functions.columns import (
     AMOUNT_BY_STATUS,
     cents_to_units as cents_expr,
 )
+from martkit.functions.columns import at_midnight
+from martkit.operators import history as H
 from martkit.operators import quality as Q
 from martkit.plans import marts as M
 from martkit.plans.checks import WAREHOUSE_CHECKS
+from martkit.plans.snapshot import CUSTOMER_COLUMNS, TRACKED, HistoryStore, replay_extracts
 from martkit.plans.staging import stg_customers as stage_customers
 from martkit.plans.staging import stg_orders as stage_orders
+from martkit.session import new_work_dir
 from martkit.sources.catalog import read_source
+from martkit.sources.store import TableStore
 
 # Run context of reports that do not pass their own: a fixed instant keeps
 # staged load times and order ages reproducible between runs.
@@ -165,3 +170,135 @@ def quality_report(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONT
         "fct_orders": M.fct_orders(orders, customers),
     }
     return Q.run_checks(spark, models, WAREHOUSE_CHECKS)
+
+
+# -- customer history -------------------------------------------------------
+
+def _work_store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, new_work_dir(spark, label))
+
+
+def _extracts(spark: SparkSession, root: str) -> DataFrame:
+    return read_source(spark, root, "customer_extracts")
+
+
+def _earliest_extract(extracts: DataFrame) -> tuple[dt.date, DataFrame]:
+    first = extracts.agg(F.min("extract_date")).collect()[0][0]
+    return first, extracts.where(F.col("extract_date") == F.lit(first)).select(*CUSTOMER_COLUMNS)
+
+
+def _replayed_history(spark: SparkSession, root: str, label: str) -> HistoryStore:
+    history = HistoryStore(_work_store(spark, label))
+    history.initialize(read_source(spark, root, "customer_history"))
+    replay_extracts(history, _extracts(spark, root))
+    return history
+
+
+def scd2_initial(spark: SparkSession, root: str) -> DataFrame:
+    """First snapshot run without stored history: one open version per customer."""
+    first, extract = _earliest_extract(_extracts(spark, root))
+    H.validate_extract(extract, "customer_id")
+    return H.open_versions(extract, dt.datetime.combine(first, dt.time()))
+
+
+def scd2_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of the earliest extract that are new or changed against stored history."""
+    _, extract = _earliest_extract(_extracts(spark, root))
+    history = read_source(spark, root, "customer_history")
+    return H.changes(history, extract, "customer_id", TRACKED)
+
+
+def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
+    """One snapshot run of the earliest extract over the stored history."""
+    first, extract = _earliest_extract(_extracts(spark, root))
+    history = HistoryStore(_work_store(spark, "scd2_apply"))
+    history.initialize(read_source(spark, root, "customer_history"))
+    history.apply(extract, dt.datetime.combine(first, dt.time()))
+    return history.read()
+
+
+def replay_customer_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer extract applied in date order, one run each, over stored history."""
+    return _replayed_history(spark, root, "replay_customer_extracts").read()
+
+
+def dim_customers_history(spark: SparkSession, root: str) -> DataFrame:
+    """History mart over the replayed snapshot, stored sorted by customer and start."""
+    history = _replayed_history(spark, root, "dim_customers_history")
+    mart = M.dim_customers_history(history.read())
+    return history.store.replace("dim_customers_history", mart,
+                                 sort_by=["customer_id", "valid_from"])
+
+
+def key_history(spark: SparkSession, root: str, customer_id: int = 1) -> DataFrame:
+    """All stored versions of one customer, numbered in time order."""
+    history = read_source(spark, root, "customer_history")
+    one = history.where(F.col("customer_id") == F.lit(customer_id))
+    return H.number_versions(one, "customer_id").orderBy("version_no")
+
+
+def scd2_as_of(spark: SparkSession, root: str,
+               instant: dt.datetime = dt.datetime(2024, 6, 30)) -> DataFrame:
+    """The version of each customer in force at ``instant``."""
+    return H.as_of(read_source(spark, root, "customer_history"), instant)
+
+
+def scd2_join_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the customer version in force at its order date."""
+    orders = read_source(spark, root, "raw_orders")
+    history = read_source(spark, root, "customer_history")
+    joined = H.join_as_of(orders, history, "customer_id", at_midnight("order_date"),
+                          {"city_at_order": "city", "is_active_at_order": "is_active",
+                           "version_valid_from": "valid_from"})
+    return joined.select("order_id", "customer_id", "order_date", "amount", "city_at_order",
+                         "is_active_at_order", "version_valid_from")
+
+
+def dim_customers_as_of(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 6, 30),
+                        ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """The active-customer mart as it stood on ``day``."""
+    return M.dim_customers_as_of(read_source(spark, root, "customer_history"),
+                                 stg_orders(spark, root, ctx), day)
+
+
+def extract_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Keys added, removed or changed between consecutive customer extracts."""
+    return H.consecutive_diff(_extracts(spark, root), "extract_date", "customer_id",
+                              ["name", "email", "city", "is_active", "signup_date"])
+
+
+def count_snapshot_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions, open versions and customers in the replayed snapshot."""
+    history = _replayed_history(spark, root, "count_snapshot_versions").read()
+    return history.agg(F.count(F.lit(1)).alias("versions"),
+                       F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
+                       F.count_distinct("customer_id").alias("customers"))
+
+
+def check_history_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping, empty or gapped intervals and extra open versions in stored history."""
+    return H.interval_problems(read_source(spark, root, "customer_history"), "customer_id")
+
+
+def deleted_but_open(spark: SparkSession, root: str) -> DataFrame:
+    """Open versions of customers missing from the latest extract, with when they were last seen."""
+    history = _replayed_history(spark, root, "deleted_but_open").read()
+    return H.missing_but_open(history, _extracts(spark, root), "customer_id", "extract_date")
+
+
+def snapshot_raw_customers(spark: SparkSession, root: str,
+                           ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """The live customer source applied to stored history at the run instant.
+
+    Rows without a key are skipped.  A key held by different rows fails the
+    run before anything is written; the result is then empty.
+    """
+    source = (read_source(spark, root, "raw_customers")
+              .where(F.col("customer_id").isNotNull()).select(*CUSTOMER_COLUMNS))
+    history = HistoryStore(_work_store(spark, "snapshot_raw_customers"))
+    history.initialize(read_source(spark, root, "customer_history"))
+    try:
+        history.apply(source, ctx.run_ts)
+    except H.HistoryError:
+        return spark.createDataFrame([], history.read().schema)
+    return history.read()

@@ -179,3 +179,67 @@ def interval_problems(history: DataFrame, key: str) -> DataFrame:
     )
     return (marked.select(key, VALID_FROM, F.explode(F.filter(problems, lambda p: p.isNotNull()))
                           .alias("problem")))
+
+
+def consecutive_diff(snapshots: DataFrame, date_column: str, key: str,
+                     compared: Sequence[str]) -> DataFrame:
+    """Change data capture between each snapshot date and the previous date present.
+
+    One row per key added, removed or changed (any of ``compared`` differing
+    NULL-safely), with the changed column names in ``compared`` order.  The
+    snapshots are joined on (key, date) with the previous snapshot shifted to
+    its successor date; only the small list of distinct dates is ordered.
+    """
+    rows = snapshots.select(date_column, key, *compared).dropDuplicates()
+    dates = rows.select(date_column).distinct()
+    successor = dates.select(
+        F.col(date_column).alias("_prev"),
+        F.lead(date_column).over(Window.orderBy(date_column)).alias("_next"))
+    current = (rows.join(successor.where(F.col("_prev").isNotNull()),
+                         F.col(date_column) == F.col("_next"), "inner")
+               .select(date_column, key, F.struct(*compared).alias("_cur")))
+    previous = (rows.join(successor.where(F.col("_next").isNotNull()),
+                          F.col(date_column) == F.col("_prev"), "inner")
+                .select(F.col("_next").alias(date_column), key, F.struct(*compared).alias("_old")))
+    joined = current.join(previous, [date_column, key], "full_outer")
+    cur, old = F.col("_cur"), F.col("_old")
+    changed = F.filter(F.array(*[F.when(~old[c].eqNullSafe(cur[c]), F.lit(c)) for c in compared]),
+                       lambda x: x.isNotNull())
+    change_type = (F.when(old.isNull(), F.lit("added")).when(cur.isNull(), F.lit("removed"))
+                   .when(F.size(changed) > 0, F.lit("changed")))
+    empty = F.array().cast("array<string>")
+    return (joined.withColumn("change_type", change_type)
+            .where(F.col("change_type").isNotNull())
+            .select(date_column, key, "change_type",
+                    F.when(F.col("change_type") == "changed", changed).otherwise(empty)
+                    .alias("changed_columns")))
+
+
+def missing_but_open(history: DataFrame, snapshots: DataFrame, key: str,
+                     date_column: str) -> DataFrame:
+    """Open versions whose key is absent from the latest snapshot date.
+
+    ``last_seen`` is the latest snapshot date holding the key, NULL if none.
+    """
+    latest = snapshots.agg(F.max(date_column).alias("_latest"))
+    seen = snapshots.groupBy(F.col(key).alias("_k")).agg(F.max(date_column).alias("last_seen"))
+    in_latest = (snapshots.join(latest, F.col(date_column) == F.col("_latest"))
+                 .select(F.col(key).alias("_k")).distinct())
+    current = history.where(F.col(VALID_TO).isNull()).select(key, "city", VALID_FROM)
+    gone = current.join(in_latest, F.col(key) == F.col("_k"), "left_anti")
+    return (gone.join(seen, F.col(key) == F.col("_k"), "left")
+            .select(key, "city", VALID_FROM, "last_seen"))
+
+
+def close_extra_open(history: DataFrame, key: str) -> DataFrame:
+    """Leaves one open version per key: the latest-starting one.
+
+    A malformed history can hold several open versions of a key; each but the
+    last is closed where the next open version starts, so later runs see a
+    single current version.  Well-formed histories come back unchanged.
+    """
+    by_start = Window.partitionBy(key).orderBy(VALID_FROM)
+    closed = history.where(F.col(VALID_TO).isNotNull())
+    current = history.where(F.col(VALID_TO).isNull()).withColumn(
+        VALID_TO, F.lead(VALID_FROM).over(by_start))
+    return closed.unionByName(current)
