@@ -27,6 +27,7 @@ from martkit.functions.columns import (
 from martkit.functions.columns import at_midnight
 from martkit.operators import history as H
 from martkit.operators import quality as Q
+from martkit.plans import ingest as I
 from martkit.plans import marts as M
 from martkit.plans.checks import WAREHOUSE_CHECKS
 from martkit.plans.snapshot import CUSTOMER_COLUMNS, TRACKED, HistoryStore, replay_extracts
@@ -302,3 +303,72 @@ def snapshot_raw_customers(spark: SparkSession, root: str,
     except H.HistoryError:
         return spark.createDataFrame([], history.read().schema)
     return history.read()
+
+
+# -- ingest -----------------------------------------------------------------
+
+def replayed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Insert batches loaded more than once, and whether the loads hold the same rows."""
+    return I.replayed_batches(read_source(spark, root, "order_batches"))
+
+
+def late_batch_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch date: rows, rows dated before the batch, how late, undated rows."""
+    return I.late_batch_rows(read_source(spark, root, "order_batches"))
+
+
+def assign_order_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Latest load of each batch with fresh order ids above every existing id."""
+    rows = I.latest_loads(read_source(spark, root, "order_batches")).drop("loaded_at")
+    numbered = I.assign_ids(read_source(spark, root, "raw_orders"), rows)
+    return numbered.select("order_id", "batch_id", "customer_id", "amount", "status", "order_date")
+
+
+def append_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order source with every batch row appended (replays included), ids NULL."""
+    store = _work_store(spark, "append_orders")
+    store.write("raw_orders", read_source(spark, root, "raw_orders"))
+    return I.append_orders(store, "raw_orders", read_source(spark, root, "order_batches"))
+
+
+def replace_order_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Batch-partitioned order area after every load, each load replacing its batch."""
+    area = new_work_dir(spark, "replace_order_batch") + "/order_area"
+    I.replace_batches(area, read_source(spark, root, "order_batches"))
+    return I.read_batches(spark, area)
+
+
+def update_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer source after the winning point updates, stored as a new version."""
+    store = _work_store(spark, "update_customers")
+    customers = read_source(spark, root, "raw_customers")
+    updated = I.apply_updates(customers, read_source(spark, root, "customer_updates"))
+    return store.replace("raw_customers", updated)
+
+
+def invalid_customer_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Point updates that set no value, with the first reason."""
+    return I.invalid_updates(read_source(spark, root, "raw_customers"),
+                             read_source(spark, root, "customer_updates"))
+
+
+def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows breaking at least one rule, with every rule they break.
+
+    One pass tags every row and writes clean and quarantined rows as the two
+    partitions of one table; the quarantined partition is returned.
+    """
+    area = new_work_dir(spark, "quarantine_orders") + "/orders_checked"
+    tagged = I.order_reasons(read_source(spark, root, "raw_orders"),
+                             read_source(spark, root, "raw_customers"))
+    (tagged.withColumn("quarantined", F.size("reasons") > 0)
+     .write.partitionBy("quarantined").parquet(area))
+    return spark.read.parquet(f"{area}/quarantined=true").select(
+        "order_id", "customer_id", "amount", "status", "order_date", "reasons")
+
+
+def materialize_table(spark: SparkSession, root: str) -> DataFrame:
+    """The customer source stored as a table, rebuilt once from its own content."""
+    store = _work_store(spark, "materialize_table")
+    first = store.replace("raw_customers", read_source(spark, root, "raw_customers"))
+    return store.replace("raw_customers", first)
