@@ -27,6 +27,7 @@ from martkit.functions.columns import (
 from martkit.functions.columns import at_midnight
 from martkit.operators import history as H
 from martkit.operators import quality as Q
+from martkit.plans import feed as FD
 from martkit.plans import ingest as I
 from martkit.plans import marts as M
 from martkit.plans.checks import WAREHOUSE_CHECKS
@@ -372,3 +373,34 @@ def materialize_table(spark: SparkSession, root: str) -> DataFrame:
     store = _work_store(spark, "materialize_table")
     first = store.replace("raw_customers", read_source(spark, root, "raw_customers"))
     return store.replace("raw_customers", first)
+
+
+# -- order-event feed -------------------------------------------------------
+
+def json_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of each JSON order event; bad or missing input gives NULL."""
+    return FD.extract_fields(read_source(spark, root, "order_payloads"))
+
+
+def json_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per status-history element of each valid order event."""
+    return FD.flatten_history(read_source(spark, root, "order_payloads"))
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each status-to-status step of the orders in the feed."""
+    return FD.status_transitions(read_source(spark, root, "order_payloads"))
+
+
+def payload_orphan_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids named by valid order events that the customer source lacks."""
+    return FD.orphan_customers(read_source(spark, root, "order_payloads"),
+                               read_source(spark, root, "raw_customers"))
+
+
+def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order source with the latest state of each order from the feed merged in."""
+    store = _work_store(spark, "upsert_orders")
+    store.write("raw_orders", read_source(spark, root, "raw_orders"))
+    merged = FD.merge_orders(store.read("raw_orders"), read_source(spark, root, "order_payloads"))
+    return store.replace("raw_orders", merged)

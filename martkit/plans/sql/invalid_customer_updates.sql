@@ -1,7 +1,7 @@
 -- Updates that set nothing, with the first reason.
 WITH w AS (
   SELECT customer_id, field, arg_max(update_id, (updated_at, update_id)) AS winner_id,
-         arg_max(new_value, (updated_at, update_id)) AS v
+         arg_max({'v': new_value}, (updated_at, update_id)).v AS v
   FROM customer_updates GROUP BY 1, 2)
 SELECT u.update_id, u.customer_id, u.field,
        CASE WHEN u.customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)

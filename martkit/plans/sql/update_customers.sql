@@ -1,7 +1,7 @@
 -- Customers after the winning update of each (customer, field); invalid
 -- is_active text leaves the column as it was.
 WITH w AS (
-  SELECT customer_id, field, arg_max(new_value, (updated_at, update_id)) AS v
+  SELECT customer_id, field, arg_max({'v': new_value}, (updated_at, update_id)).v AS v
   FROM customer_updates GROUP BY 1, 2),
 ok AS (
   SELECT * FROM w WHERE field <> 'is_active' OR v IS NULL OR lower(v) IN ('true', 'false')),
