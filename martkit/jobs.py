@@ -28,6 +28,7 @@ from martkit.functions.columns import at_midnight
 from martkit.operators import history as H
 from martkit.operators import quality as Q
 from martkit.plans import feed as FD
+from martkit.plans import files as FL
 from martkit.plans import ingest as I
 from martkit.plans import marts as M
 from martkit.plans.checks import WAREHOUSE_CHECKS
@@ -37,6 +38,10 @@ from martkit.plans.staging import stg_orders as stage_orders
 from martkit.session import new_work_dir
 from martkit.sources.catalog import read_source
 from martkit.sources.store import TableStore
+from martkit.streaming import feed as SD
+from martkit.streaming import files as SF
+from martkit.streaming import history as SH
+from martkit.streaming.sources import run_available, source_stream
 
 # Run context of reports that do not pass their own: a fixed instant keeps
 # staged load times and order ages reproducible between runs.
@@ -404,3 +409,83 @@ def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
     store.write("raw_orders", read_source(spark, root, "raw_orders"))
     merged = FD.merge_orders(store.read("raw_orders"), read_source(spark, root, "order_payloads"))
     return store.replace("raw_orders", merged)
+
+
+# -- landed files -----------------------------------------------------------
+
+def _load_landed(spark: SparkSession, root: str, label: str) -> tuple[DataFrame, DataFrame]:
+    area = new_work_dir(spark, label) + "/landed_orders"
+    return FL.load_files(read_source(spark, root, "landed_files"), area)
+
+
+def bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order rows loaded from landed CSV and JSON-lines files."""
+    return _load_landed(spark, root, "bulk_load")[0]
+
+
+def bulk_load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines that could not become order rows, with the first reason."""
+    return _load_landed(spark, root, "bulk_load_rejects")[1]
+
+
+# -- continuous jobs --------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[TableStore, str]:
+    work = new_work_dir(spark, label)
+    return TableStore(spark, work + "/tables"), work + "/checkpoint"
+
+
+def continuous_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Landed order files loaded once each as they land; the loaded rows."""
+    store, checkpoint = _stream_dirs(spark, "continuous_ingest")
+    ingest = SF.FileIngest(store)
+    run_available(source_stream(spark, root, "landed_files"), ingest.handle, checkpoint,
+                  "continuous_ingest")
+    return ingest.loaded()
+
+
+def stream_customer_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer order amounts by status, kept current as order files land."""
+    store, checkpoint = _stream_dirs(spark, "stream_customer_totals")
+    ingest = SF.FileIngest(store, with_totals=True)
+    run_available(source_stream(spark, root, "landed_files"), ingest.handle, checkpoint,
+                  "stream_customer_totals")
+    return ingest.totals()
+
+
+def stream_order_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest status and amount per order, kept current from the event feed."""
+    store, checkpoint = _stream_dirs(spark, "stream_order_state")
+    state = SD.OrderState(store)
+    run_available(source_stream(spark, root, "order_payloads"), state.handle, checkpoint,
+                  "stream_order_state")
+    return state.result()
+
+
+def stream_daily_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Event-time daily totals per status from the feed; events over 48 hours late set aside."""
+    store, checkpoint = _stream_dirs(spark, "stream_daily_amounts")
+    daily = SD.DailyAmounts(store)
+    run_available(source_stream(spark, root, "order_payloads"), daily.handle, checkpoint,
+                  "stream_daily_amounts")
+    return daily.result()
+
+
+def stream_quarantine_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads of the event feed that fail validation, with a reason."""
+    store, checkpoint = _stream_dirs(spark, "stream_quarantine_payloads")
+    validation = SD.PayloadValidation(store)
+    run_available(source_stream(spark, root, "order_payloads"), validation.handle, checkpoint,
+                  "stream_quarantine_payloads")
+    return validation.quarantined()
+
+
+def continuous_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history kept current as daily extracts arrive on a stream."""
+    store, checkpoint = _stream_dirs(spark, "continuous_history")
+    history = HistoryStore(store)
+    history.initialize(read_source(spark, root, "customer_history"))
+    job = SH.ContinuousHistory(history)
+    run_available(source_stream(spark, root, "customer_extracts"), job.handle, checkpoint,
+                  "continuous_history")
+    return history.read()

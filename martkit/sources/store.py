@@ -106,3 +106,41 @@ class TableStore:
         """Write a new version and return a DataFrame reading it back."""
         version = self.write(name, df, tag=tag, sort_by=sort_by)
         return self.spark.read.parquet(version.path)
+
+    # -- append-only tables ------------------------------------------------
+    def part_path(self, name: str, tag: str) -> str:
+        return f"{self.table_path(name)}/part-{tag}"
+
+    def has_part(self, name: str, tag: str) -> bool:
+        return self._exists(f"{self.part_path(name, tag)}/_SUCCESS")
+
+    def append(self, name: str, df: DataFrame, tag: str) -> bool:
+        """Add ``df`` to an append-only table as the part ``tag``, once.
+
+        A part that was committed before is left alone (False is returned),
+        so replaying the same tag after a failure adds nothing twice; a part
+        left half-written by a failed attempt is rewritten.
+        """
+        if self.has_part(name, tag):
+            return False
+        df.write.mode("overwrite").parquet(self.part_path(name, tag))
+        return True
+
+    def part_tags(self, name: str) -> list[str]:
+        return sorted(c[len("part-"):] for c in self._children(self.table_path(name))
+                      if c.startswith("part-") and self.has_part(name, c[len("part-"):]))
+
+    def read_parts(self, name: str, schema, before: str | None = None) -> DataFrame:
+        """All committed parts of an append-only table (only tags below ``before``)."""
+        tags = [t for t in self.part_tags(name) if before is None or t < before]
+        if not tags:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self.part_path(name, t) for t in tags])
+
+    def latest_before(self, name: str, tag: str) -> Version | None:
+        """The newest committed version whose tag sorts below ``tag``."""
+        found = [v for v in self.versions(name) if v.tag is not None and v.tag < tag]
+        return found[-1] if found else None
+
+    def has_tag(self, name: str, tag: str) -> bool:
+        return any(v.tag == tag for v in self.versions(name))
