@@ -31,7 +31,9 @@ from martkit.plans import feed as FD
 from martkit.plans import files as FL
 from martkit.plans import ingest as I
 from martkit.plans import marts as M
+from martkit.plans import refresh as R
 from martkit.plans.checks import WAREHOUSE_CHECKS
+from martkit.plans.refresh import LAYERS, Warehouse, WarehouseSources
 from martkit.plans.snapshot import CUSTOMER_COLUMNS, TRACKED, HistoryStore, replay_extracts
 from martkit.plans.staging import stg_customers as stage_customers
 from martkit.plans.staging import stg_orders as stage_orders
@@ -489,3 +491,36 @@ def continuous_history(spark: SparkSession, root: str) -> DataFrame:
     run_available(source_stream(spark, root, "customer_extracts"), job.handle, checkpoint,
                   "continuous_history")
     return history.read()
+
+
+# -- refresh runs -----------------------------------------------------------
+
+def _raw_sources(spark: SparkSession, root: str) -> WarehouseSources:
+    return WarehouseSources(
+        customers=lambda: read_source(spark, root, "raw_customers"),
+        orders=lambda: read_source(spark, root, "raw_orders"),
+        history=lambda: read_source(spark, root, "customer_history"),
+        extracts=lambda: read_source(spark, root, "customer_extracts"))
+
+
+def refresh_layers(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT,
+                   layers: tuple[str, ...] = LAYERS) -> DataFrame:
+    """Daily refresh of every layer, then the 22 checks over what was built."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "refresh_layers"), ctx)
+    return warehouse.refresh_layers(_raw_sources(spark, root), layers)
+
+
+def refresh_gated(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """Model-by-model refresh publishing only models whose checks and inputs pass."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "refresh_gated"), ctx)
+    return warehouse.refresh_gated(_raw_sources(spark, root))
+
+
+def ingest_and_refresh(spark: SparkSession, root: str,
+                       run_date: dt.date = dt.date(2024, 12, 31),
+                       ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """Daily end-to-end run: append batches, apply updates, check arrival, refresh, count."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "ingest_and_refresh"), ctx)
+    return R.ingest_and_refresh(warehouse, _raw_sources(spark, root),
+                                read_source(spark, root, "order_batches"),
+                                read_source(spark, root, "customer_updates"), run_date)

@@ -19,6 +19,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tag of candidate versions written for checking before they are published.
+STAGED = "staged"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -70,9 +73,21 @@ class TableStore:
         return sorted(out, key=lambda v: v.seq)
 
     def latest(self, name: str) -> Version | None:
-        found = self.versions(name)
+        """The newest committed version that is not a staged candidate."""
+        found = [v for v in self.versions(name) if not (v.tag or "").startswith(STAGED)]
         return found[-1] if found else None
 
+    def stage(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> Version:
+        """Write a candidate version that readers ignore until it is published."""
+        return self.write(name, df, tag=STAGED, sort_by=sort_by)
+
+    def publish(self, name: str, version: Version) -> Version:
+        """Make a staged candidate the current version, by renaming its folder."""
+        target = version.path[: -len(STAGED)] + "published"
+        if not self._fs(version.path).rename(self._path(version.path), self._path(target)):
+            raise OSError(f"could not publish {version.path}")
+        return Version(version.seq, "published", target)
+
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
