@@ -131,8 +131,15 @@ def _accepted_counts(model: str, df: DataFrame, c: Check) -> DataFrame:
 
 
 def _relationship_counts(model: str, df: DataFrame, parent: DataFrame, c: Check) -> DataFrame:
-    bad = check_relationships(df.select(c.column), c.column, parent, c.parent_column or c.column)
-    return bad.agg(F.count(F.lit(1)).alias("failures")).select(
+    """Rows whose key has no parent, counted per distinct key first.
+
+    Aggregating the child keys before the anti join means the join sees one
+    row per key, however skewed the child is.
+    """
+    per_key = (df.where(F.col(c.column).isNotNull())
+               .groupBy(c.column).agg(F.count(F.lit(1)).alias("_rows")))
+    bad = check_relationships(per_key, c.column, parent, c.parent_column or c.column)
+    return bad.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
         F.lit(model).alias("model"), F.lit(c.label).alias("check"),
         F.lit(c.column).alias("column_name"), "failures")
 

@@ -26,9 +26,15 @@ PAYLOAD_FIELDS = ["order_id", "event_time", "status", "amount", "customer_id",
 
 
 def payload_fields(payloads: DataFrame) -> DataFrame:
-    """Payload columns plus the typed body fields, ``valid`` and a quarantine ``reason``."""
-    v = J.parse(F.col("body"))
-    obj = J.is_object(F.col("body"))
+    """Payload columns plus the typed body fields, ``valid`` and a quarantine ``reason``.
+
+    ``_v`` carries the parsed body for readers of further fields.
+    """
+    # Parse once: the variant column is computed in its own projection and
+    # every field below reads it.
+    payloads = payloads.withColumn("_v", J.parse(F.col("body")))
+    v = F.col("_v")
+    obj = F.coalesce(F.startswith(F.ltrim("body"), F.lit("{")) & v.isNotNull(), F.lit(False))
     fields = {
         "order_id": J.get_integer(v, "$.order_id"),
         "event_time": J.get_timestamp(v, "$.event_time"),
@@ -39,7 +45,7 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
         "customer_city": J.get_string(v, "$.customer.city"),
         "n_history": J.get_array_size(v, "$.history"),
     }
-    typed = payloads.select("payload_id", "received_at", "source", "body", obj.alias("_obj"),
+    typed = payloads.select("payload_id", "received_at", "source", "body", "_v", obj.alias("_obj"),
                             *[c.alias(n) for n, c in fields.items()])
     reason = (F.when(F.col("body").isNull(), F.lit("null_body"))
               .when(~F.col("_obj"), F.lit("invalid_json"))
@@ -48,6 +54,7 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
             .withColumn("valid", F.col("reason").isNull()).drop("_obj"))
 
 
+
 def extract_fields(payloads: DataFrame) -> DataFrame:
     """One row per payload with its typed fields; bad input gives NULLs, never an error."""
     return payload_fields(payloads).select("payload_id", *PAYLOAD_FIELDS)
@@ -67,7 +74,7 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
     """One row per element of the status history of each valid payload."""
     valid = valid_payloads(payloads)
     items = valid.select("payload_id", "order_id",
-                         F.posexplode(J.get_array(J.parse(F.col("body")), "$.history"))
+                         F.posexplode(J.get_array(F.col("_v"), "$.history"))
                          .alias("position", "_item"))
     return items.select("payload_id", "order_id", F.col("position").cast("int").alias("position"),
                         J.get_string(F.col("_item"), "$.status").alias("status"),

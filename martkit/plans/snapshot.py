@@ -1,19 +1,20 @@
 """The customer snapshot: type-2 history kept between runs.
 
 Stored layout.  A run changes only open versions: it closes some and opens
-others, and never touches a closed version again.  The stored history is
-therefore split into an append-only closed part and a small open part:
-
-* ``<name>_open``: one version per run, holding every open version;
-* ``<name>_closed``: one version per run, holding only the versions that run
-  closed (the first version holds the closed versions of the initial load).
-
-A run reads the open part, applies the extract, writes the versions it
-closed to the closed part and then the new open part.  Its cost is the open
-set plus the changes, not the whole history.  Both writes carry the run's tag
-(its instant); readers take the newest open version and the closed versions
-whose tags are not after it, so a run that stops between the two writes is
-invisible, and repeating it replaces its stray closed output.
+others, and never touches a closed version again.  Each run therefore stores
+one version of the history table holding just the versions it read or made,
+partitioned by ``state``:
+
+* ``state=open``: every open version after the run;
+* ``state=closed``: the versions this run closed (the initial load stores
+  the closed versions it was given).
+
+The whole history is the open part of the newest run plus the closed parts
+of every run up to it.  A run reads only the open part, so its cost is the
+open set plus the changes, not the whole history.  Each run is a single
+write, committed atomically by its ``_SUCCESS`` marker and tagged with the
+run's instant; an interrupted run leaves nothing that readers see, and a
+repeated run is recognised by its tag and skipped.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.operators import history as H
-from martkit.sources.store import TableStore
+from martkit.sources.catalog import SOURCES
+from martkit.sources.store import TableStore, Version
 
 CUSTOMER_KEY = "customer_id"
 CUSTOMER_COLUMNS = ["customer_id", "name", "email", "city", "is_active", "signup_date"]
@@ -33,6 +36,7 @@ TRACKED = ["city", "email", "is_active"]
 HISTORY_COLUMNS = CUSTOMER_COLUMNS + [H.VALID_FROM, H.VALID_TO]
 
 BASE_TAG = "00000000T000000"
+STATE = "state"
 
 
 def run_tag(run_ts: dt.datetime) -> str:
@@ -48,58 +52,75 @@ class HistoryStore:
 
     def __init__(self, store: TableStore, name: str = "customer_snapshot",
                  key: str = CUSTOMER_KEY, columns: Sequence[str] = CUSTOMER_COLUMNS,
-                 tracked: Sequence[str] = TRACKED):
+                 tracked: Sequence[str] = TRACKED,
+                 schema: T.StructType = SOURCES["customer_history"]):
         self.store = store
         self.name = name
         self.key = key
         self.columns = list(columns)
         self.tracked = list(tracked)
-
-    @property
-    def _open(self) -> str:
-        return f"{self.name}_open"
-
-    @property
-    def _closed(self) -> str:
-        return f"{self.name}_closed"
+        fields = {f.name: f for f in schema.fields}
+        self.schema = T.StructType([fields[c] for c in self.columns + [H.VALID_FROM, H.VALID_TO]]
+                                   + [T.StructField(STATE, T.StringType())])
 
     def exists(self) -> bool:
-        return self.store.exists(self._open)
+        return self.store.exists(self.name)
+
+    def _runs(self) -> list[Version]:
+        """Committed runs, the newest attempt per tag, in tag order."""
+        newest: dict[str, Version] = {}
+        for v in self.store.versions(self.name):
+            if v.tag is not None:
+                newest[v.tag] = v
+        return [newest[t] for t in sorted(newest)]
 
     def last_tag(self) -> str | None:
-        latest = self.store.latest(self._open)
-        return latest.tag if latest else None
+        runs = self._runs()
+        return runs[-1].tag if runs else None
 
     def last_run(self) -> dt.datetime | None:
         tag = self.last_tag()
         return tag_instant(tag) if tag else None
 
-    def _closed_paths(self) -> list[str]:
-        upto = self.last_tag()
-        newest: dict[str, str] = {}
-        for v in self.store.versions(self._closed):
-            if v.tag is not None and upto is not None and v.tag <= upto:
-                newest[v.tag] = v.path
-        return [newest[t] for t in sorted(newest)]
+    def _read(self, path: str, state: str | None) -> DataFrame:
+        df = self.store.spark.read.schema(self.schema).option("basePath", path).parquet(path)
+        if state is not None:
+            df = df.where(F.col(STATE) == F.lit(state))
+        return df.select(*self.columns, H.VALID_FROM, H.VALID_TO)
 
     def open_versions(self) -> DataFrame:
-        return self.store.read(self._open).select(*self.columns, H.VALID_FROM, H.VALID_TO)
+        runs = self._runs()
+        if not runs:
+            raise FileNotFoundError(f"history {self.name} has not been initialized")
+        return self._read(runs[-1].path, "open")
 
     def read(self) -> DataFrame:
-        """The whole history: closed versions plus the open ones."""
-        history = self.open_versions()
-        paths = self._closed_paths()
-        if paths:
-            closed = self.store.spark.read.parquet(*paths).select(*history.columns)
-            history = closed.unionByName(history)
+        """The whole history: closed versions of every run plus the current open ones."""
+        runs = self._runs()
+        if not runs:
+            raise FileNotFoundError(f"history {self.name} has not been initialized")
+        history = self._read(runs[-1].path, None)
+        closed_paths = [f"{r.path}/{STATE}=closed" for r in runs[:-1]]
+        closed_paths = [p for p in closed_paths if self.store.path_exists(p)]
+        if closed_paths:
+            data_schema = T.StructType([f for f in self.schema.fields if f.name != STATE])
+            closed = self.store.spark.read.schema(data_schema).parquet(*closed_paths)
+            history = closed.select(*history.columns).unionByName(history)
         return history
 
+    def _write(self, versions: DataFrame, tag: str) -> None:
+        state = F.when(F.col(H.VALID_TO).isNull(), F.lit("open")).otherwise(F.lit("closed"))
+        path = self.store.table_path(self.name)
+        every = self.store.versions(self.name, committed_only=False)
+        seq = (every[-1].seq + 1) if every else 1
+        (versions.withColumn(STATE, state)
+         .write.mode("errorifexists").partitionBy(STATE).parquet(f"{path}/v{seq:08d}-{tag}"))
+
     def initialize(self, history: DataFrame) -> None:
         """Store an existing history (or an empty one) as the starting point."""
         history = H.close_extra_open(history.select(*self.columns, H.VALID_FROM, H.VALID_TO),
                                      self.key)
-        self.store.write(self._closed, history.where(F.col(H.VALID_TO).isNotNull()), tag=BASE_TAG)
-        self.store.write(self._open, history.where(F.col(H.VALID_TO).isNull()), tag=BASE_TAG)
+        self._write(history, BASE_TAG)
 
     def apply(self, extract: DataFrame, run_ts: dt.datetime, validate: bool = True) -> bool:
         """Apply one full extract at ``run_ts``; False when that run was already applied."""
@@ -116,12 +137,7 @@ class HistoryStore:
                 # later starts.
                 H.validate_run_instant(self.read(), run_ts)
         result = H.apply_extract(current, source, self.key, self.tracked, run_ts, validate=False)
-        tag = run_tag(run_ts)
-        # Both writes read ``result``; persist it once so the extract is joined once.
-        staged = self.store.write(f"{self.name}_run", result, tag=tag)
-        written = self.store.spark.read.parquet(staged.path)
-        self.store.write(self._closed, written.where(F.col(H.VALID_TO).isNotNull()), tag=tag)
-        self.store.write(self._open, written.where(F.col(H.VALID_TO).isNull()), tag=tag)
+        self._write(result, run_tag(run_ts))
         return True
 
 

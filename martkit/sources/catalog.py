@@ -102,6 +102,19 @@ def check_schema(found: T.StructType, declared: T.StructType, label: str) -> Non
         raise SchemaMismatch(f"{label}: " + "; ".join(problems))
 
 
+_checked: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Schema from the Parquet footers, remembered while the location is unchanged."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath)
+    key = (path, status.getModificationTime(), status.getLen())
+    if key not in _checked:
+        _checked[key] = spark.read.parquet(path).schema
+    return _checked[key]
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw source by logical name, enforcing its declared schema.
 
@@ -110,7 +123,7 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     path = source_path(root, name)
     declared = SOURCES[name]
-    check_schema(spark.read.parquet(path).schema, declared, f"source {name} at {path}")
+    check_schema(_stored_schema(spark, path), declared, f"source {name} at {path}")
     return spark.read.schema(declared).parquet(path)
 
 

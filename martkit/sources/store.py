@@ -47,6 +47,9 @@ class TableStore:
     def _exists(self, path: str) -> bool:
         return self._fs(path).exists(self._path(path))
 
+    def path_exists(self, path: str) -> bool:
+        return self._exists(path)
+
     def _children(self, path: str) -> list[str]:
         if not self._exists(path):
             return []

@@ -153,7 +153,7 @@ class PayloadValidation(_Stateful):
         self.store.append("quarantine", fields.where(~F.col("valid")).select(
             *QUARANTINE_SCHEMA.fieldNames()), tag)
         self.store.append("valid_payloads", fields.where(F.col("valid")).drop(
-            "body", "reason", "valid"), tag)
+            "body", "_v", "reason", "valid"), tag)
 
     def quarantined(self) -> DataFrame:
         return self.store.read_parts("quarantine", QUARANTINE_SCHEMA)

@@ -127,13 +127,19 @@ def test_replay_resumes_after_the_last_applied_extract(spark, store):
     assert replay_extracts(history, extracts) == []
 
 
-def test_stray_closed_part_of_an_unfinished_run_is_ignored(spark, store):
+def test_interrupted_run_is_invisible_and_redone(spark, store):
     history = HistoryStore(store)
     history.initialize(spark.createDataFrame([], frame(spark, "customer_history", []).schema))
     history.apply(_customers(spark, BASE), dt.datetime(2024, 1, 1))
-    # A run that wrote its closed part and stopped before its open part.
-    store.write("customer_snapshot_closed", history.read().limit(2), tag="20240102T000000")
+    # A run that wrote files but never committed them (no _SUCCESS marker).
+    stray = history.read().limit(2).withColumn("state", F.lit("closed"))
+    (stray.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy("state").parquet(store.table_path("customer_snapshot") + "/v00000009-20240102T000000"))
     assert history.read().count() == 6
+    assert history.last_run() == dt.datetime(2024, 1, 1)
+    changed = _set(BASE, 2, city="Brasília")
+    assert history.apply(_customers(spark, changed), dt.datetime(2024, 1, 2))
+    assert history.read().count() == 7
 
 
 def test_as_of_and_join_as_of(spark):
