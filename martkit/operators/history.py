@@ -59,6 +59,14 @@ def validate_extract(source: DataFrame, key: str) -> None:
         raise HistoryError(f"extract holds {row['n']} different rows for {key}={row[key]}")
 
 
+def extract_conflicts(source: DataFrame, key: str) -> DataFrame:
+    """Distinct extract rows whose key is NULL or held by another distinct row."""
+    distinct = source.dropDuplicates()
+    bad_keys = (distinct.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_k").isNull() | (F.col("_n") > 1)))
+    return distinct.join(bad_keys, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
+
+
 def validate_run_instant(history: DataFrame, run_ts: dt.datetime) -> None:
     """Fail when ``run_ts`` is not after every stored ``valid_from``."""
     latest = history.agg(F.max(VALID_FROM).alias("m")).collect()[0]["m"]

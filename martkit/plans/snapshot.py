@@ -12,9 +12,10 @@ partitioned by ``state``:
 The whole history is the open part of the newest run plus the closed parts
 of every run up to it.  A run reads only the open part, so its cost is the
 open set plus the changes, not the whole history.  Each run is a single
-write, committed atomically by its ``_SUCCESS`` marker and tagged with the
-run's instant; an interrupted run leaves nothing that readers see, and a
-repeated run is recognised by its tag and skipped.
+job: it writes a staged folder that readers ignore, checks the extract in the
+same pass, and is published by renaming the folder to the run's instant.  An
+interrupted or failed run leaves nothing that readers see, and a repeated run
+is recognised by its tag and skipped.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from martkit.operators import history as H
 from martkit.sources.catalog import SOURCES
-from martkit.sources.store import TableStore, Version
+from martkit.sources.store import STAGED, TableStore, Version
 
 CUSTOMER_KEY = "customer_id"
 CUSTOMER_COLUMNS = ["customer_id", "name", "email", "city", "is_active", "signup_date"]
@@ -70,7 +71,7 @@ class HistoryStore:
         """Committed runs, the newest attempt per tag, in tag order."""
         newest: dict[str, Version] = {}
         for v in self.store.versions(self.name):
-            if v.tag is not None:
+            if v.tag is not None and not v.tag.startswith(STAGED):
                 newest[v.tag] = v
         return [newest[t] for t in sorted(newest)]
 
@@ -108,13 +109,30 @@ class HistoryStore:
             history = closed.select(*history.columns).unionByName(history)
         return history
 
-    def _write(self, versions: DataFrame, tag: str) -> None:
+    def _write(self, versions: DataFrame, tag: str, conflicts: DataFrame | None = None) -> None:
+        """Writes one run as a staged folder, then publishes it under its tag.
+
+        ``conflicts`` (rows of keys the extract holds with different values)
+        are written in the same job as a ``state=conflict`` partition; when
+        any exist the staged folder is left unpublished, so readers never see
+        it, and the run fails.
+        """
         state = F.when(F.col(H.VALID_TO).isNull(), F.lit("open")).otherwise(F.lit("closed"))
+        rows = versions.withColumn(STATE, state)
+        if conflicts is not None:
+            rows = rows.unionByName(conflicts.withColumns({
+                H.VALID_FROM: F.lit(None).cast("timestamp_ntz"),
+                H.VALID_TO: F.lit(None).cast("timestamp_ntz"),
+                STATE: F.lit("conflict")}))
         path = self.store.table_path(self.name)
         every = self.store.versions(self.name, committed_only=False)
         seq = (every[-1].seq + 1) if every else 1
-        (versions.withColumn(STATE, state)
-         .write.mode("errorifexists").partitionBy(STATE).parquet(f"{path}/v{seq:08d}-{tag}"))
+        staged = f"{path}/v{seq:08d}-{STAGED}"
+        rows.write.mode("errorifexists").partitionBy(STATE).parquet(staged)
+        if self.store.path_exists(f"{staged}/{STATE}=conflict"):
+            sample = self.store.spark.read.parquet(f"{staged}/{STATE}=conflict").first()
+            raise H.HistoryError(f"extract holds different rows for {self.key}={sample[self.key]}")
+        self.store.rename(staged, f"{path}/v{seq:08d}-{tag}")
 
     def initialize(self, history: DataFrame) -> None:
         """Store an existing history (or an empty one) as the starting point."""
@@ -123,21 +141,26 @@ class HistoryStore:
         self._write(history, BASE_TAG)
 
     def apply(self, extract: DataFrame, run_ts: dt.datetime, validate: bool = True) -> bool:
-        """Apply one full extract at ``run_ts``; False when that run was already applied."""
+        """Apply one full extract at ``run_ts``; False when that run was already applied.
+
+        Fails, writing nothing readers see, on a NULL key, on a key held by
+        different rows, or when ``run_ts`` is not after every stored start.
+        """
         last = self.last_run()
         if last is not None and run_ts <= last:
             return False
         source = extract.select(*self.columns)
         current = self.open_versions()
+        conflicts = None
         if validate:
-            H.validate_extract(source, self.key)
             if last is None:
                 # Versions made by earlier runs start at those runs' instants,
                 # which are before ``run_ts``; only the initial load can hold
                 # later starts.
                 H.validate_run_instant(self.read(), run_ts)
+            conflicts = H.extract_conflicts(source, self.key)
         result = H.apply_extract(current, source, self.key, self.tracked, run_ts, validate=False)
-        self._write(result, run_tag(run_ts))
+        self._write(result, run_tag(run_ts), conflicts)
         return True
 
 

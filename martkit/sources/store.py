@@ -84,6 +84,10 @@ class TableStore:
         """Write a candidate version that readers ignore until it is published."""
         return self.write(name, df, tag=STAGED, sort_by=sort_by)
 
+    def rename(self, source: str, target: str) -> None:
+        if not self._fs(source).rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
     def publish(self, name: str, version: Version) -> Version:
         """Make a staged candidate the current version, by renaming its folder."""
         target = version.path[: -len(STAGED)] + "published"
