@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import json as J
 from martkit.functions.columns import cents_to_units, standardize_status
-from martkit.functions.lines import csv_fields, landed_order
+from martkit.functions.lines import csv_fields, with_landed_order
 from martkit.sources.catalog import SchemaMismatch, read_source
 
 
@@ -81,10 +81,8 @@ def test_csv_fields_and_landed_lines(spark):
              ("b.jsonl", '{"order_id": 1, "customer_id": 2, "amount": 3.5, "order_date": "2024-'),
              ("b.jsonl", '{"order_id": 1.5, "customer_id": 2, "amount": 3.5, "order_date": "2024-12-01"}')]
     df = spark.createDataFrame(lines, "f string, line string")
-    parsed = landed_order(F.col("f"), F.col("line"))
-    got = [(r.reason, r.amount, r.status) for r in df.select(
-        parsed["reason"].alias("reason"), parsed["amount"].alias("amount"),
-        parsed["status"].alias("status")).collect()]
+    parsed = with_landed_order(df.withColumn("n", F.monotonically_increasing_id()), file_name="f")
+    got = [(r.reason, r.amount, r.status) for r in parsed.orderBy("n").collect()]
     assert [g[0] for g in got] == [None, "bad_amount", "bad_amount", None, "missing_field", "bad_id",
                                    "bad_date", "bad_amount", None, "bad_amount", "missing_field",
                                    "missing_field", "invalid_json", "bad_id"]
