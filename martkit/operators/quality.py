@@ -145,13 +145,15 @@ def _relationship_counts(model: str, df: DataFrame, parent: DataFrame, c: Check)
 
 
 def run_checks(spark: SparkSession, models: Mapping[str, DataFrame],
-               checks: Iterable[Check]) -> DataFrame:
+               checks: Iterable[Check], select: Iterable[str] | None = None) -> DataFrame:
     """Run a suite; one row per check with its failure count and verdict.
 
-    Checks of models missing from ``models`` are skipped.  Every listed check
-    yields a row, with 0 failures when nothing offends.
+    ``select`` names the models whose checks run (all by default); checks of
+    models missing from ``models`` are skipped.  Every check that runs yields
+    a row, with 0 failures when nothing offends.
     """
-    checks = [c for c in checks if c.model in models]
+    chosen = set(select) if select is not None else None
+    checks = [c for c in checks if c.model in models and (chosen is None or c.model in chosen)]
     parts: list[DataFrame] = []
     for model, df in models.items():
         mine = [c for c in checks if c.model == model]
