@@ -6,8 +6,9 @@ All three keep their state as stored tables updated once per micro-batch:
   then larger payload id), first and last event time and the number of
   distinct events; a registry of seen events makes redeliveries count once;
 * daily amounts: totals per event date and standardized status over events
-  received within 48 hours of their event time; the first copy of an event
-  decides, and late events go to a side output;
+  with a copy received within 48 hours of their event time; the first copy
+  of an event gives its status and amount, and late events go to a side
+  output;
 * validation: bad payloads to a quarantine with a reason, valid ones onward
   as typed rows.
 """
@@ -106,9 +107,13 @@ class DailyAmounts(_Stateful):
     def handle(self, payloads: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
         valid = payload_fields(payloads).where(F.col("valid"))
-        first = F.min_by(F.struct("payload_id", "received_at", "status", "amount"), F.col("payload_id"))
-        copies = (valid.groupBy("order_id", "event_time").agg(first.alias("_c"))
-                  .select("order_id", "event_time", "_c.*"))
+        # The first copy (smallest payload id) gives status and amount; the
+        # event is on time when any copy arrived in time, i.e. the earliest.
+        first = F.min_by(F.struct("payload_id", "status", "amount"), F.col("payload_id"))
+        copies = (valid.groupBy("order_id", "event_time")
+                  .agg(first.alias("_c"), F.min("received_at").alias("received_at"))
+                  .select("order_id", "event_time", "_c.payload_id", "received_at", "_c.status",
+                          "_c.amount"))
         seen = self.store.read_parts("seen_events", EVENT_SCHEMA, before=tag)
         fresh = copies.join(seen, ["order_id", "event_time"], "left_anti")
         staged_path = self.store.part_path("new_events", tag)
