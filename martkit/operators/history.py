@@ -200,9 +200,11 @@ def consecutive_diff(snapshots: DataFrame, date_column: str, key: str,
     """
     rows = snapshots.select(date_column, key, *compared).dropDuplicates()
     dates = rows.select(date_column).distinct()
-    successor = dates.select(
+    # One row per snapshot date: bounded by the calendar, not by the data, so
+    # it is broadcast rather than hashing every row of a date into one task.
+    successor = F.broadcast(dates.select(
         F.col(date_column).alias("_prev"),
-        F.lead(date_column).over(Window.orderBy(date_column)).alias("_next"))
+        F.lead(date_column).over(Window.orderBy(date_column)).alias("_next")))
     current = (rows.join(successor.where(F.col("_prev").isNotNull()),
                          F.col(date_column) == F.col("_next"), "inner")
                .select(date_column, key, F.struct(*compared).alias("_cur")))
@@ -229,7 +231,7 @@ def missing_but_open(history: DataFrame, snapshots: DataFrame, key: str,
 
     ``last_seen`` is the latest snapshot date holding the key, NULL if none.
     """
-    latest = snapshots.agg(F.max(date_column).alias("_latest"))
+    latest = F.broadcast(snapshots.agg(F.max(date_column).alias("_latest")))
     seen = snapshots.groupBy(F.col(key).alias("_k")).agg(F.max(date_column).alias("last_seen"))
     in_latest = (snapshots.join(latest, F.col(date_column) == F.col("_latest"))
                  .select(F.col(key).alias("_k")).distinct())

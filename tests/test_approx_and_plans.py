@@ -67,3 +67,27 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     assert "ReadSchema: struct<customer_id:bigint,amount:decimal(18,2),order_date:date>" in plan \
         or "struct<customer_id:bigint,amount:decimal(18,2),order_date:date>" in plan
     assert "EqualTo(is_active,true)" in plan
+
+
+def _plan_without_broadcast(spark, df_fn):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df_fn()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_order_fact_aggregates_orders_before_the_join(spark, data_dir):
+    """The skewed order table reaches the customer join one row per customer."""
+    plan = _plan_without_broadcast(spark, lambda: jobs.fct_orders(spark, str(data_dir / "sf0.001")))
+    join_at = plan.index("SortMergeJoin")
+    order_side = plan[join_at:]
+    assert order_side.index("HashAggregate(keys=[customer_id") < order_side.index("raw_orders.parquet")
+
+
+def test_no_join_is_keyed_by_a_date_alone(spark, data_dir):
+    """Joins on a calendar-bounded key are broadcast, never hash-partitioned by the date."""
+    plan = _plan_without_broadcast(spark, lambda: jobs.extract_diff(spark, str(data_dir / "sf0.001")))
+    date_joins = [line for line in plan.splitlines() if "SortMergeJoin [extract_date" in line]
+    assert all("customer_id" in line for line in date_joins)
