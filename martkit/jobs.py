@@ -524,3 +524,16 @@ def ingest_and_refresh(spark: SparkSession, root: str,
     return R.ingest_and_refresh(warehouse, _raw_sources(spark, root),
                                 read_source(spark, root, "order_batches"),
                                 read_source(spark, root, "customer_updates"), run_date)
+
+
+# -- reports of this library ------------------------------------------------
+
+def snapshot_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the replayed snapshot: versions opened, new customers, versions closed."""
+    history = _replayed_history(spark, root, "snapshot_run_summary").read()
+    return H.run_summary(history, "customer_id")
+
+
+def city_order_summary(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """Active customers, buyers, orders and amount per city of the customer dimension."""
+    return M.city_summary(dim_customers(spark, root, ctx))

@@ -253,3 +253,24 @@ def close_extra_open(history: DataFrame, key: str) -> DataFrame:
     current = history.where(F.col(VALID_TO).isNull()).withColumn(
         VALID_TO, F.lead(VALID_FROM).over(by_start))
     return closed.unionByName(current)
+
+
+def run_summary(history: DataFrame, key: str) -> DataFrame:
+    """Per day on which versions started or ended: versions opened, new keys, versions closed.
+
+    A key's first version is found with a per-key minimum (an aggregate, not
+    a window), so no key's versions are gathered in one task.
+    """
+    first = history.groupBy(F.col(key).alias("_k")).agg(F.min(VALID_FROM).alias("_first"))
+    starts = (history.join(first, (F.col(key) == F.col("_k")) & (F.col(VALID_FROM) == F.col("_first")),
+                           "left")
+              .select(F.to_date(VALID_FROM).alias("run_date"), F.lit(1).alias("opened"),
+                      F.when(F.col("_k").isNotNull(), 1).otherwise(0).alias("new_keys"),
+                      F.lit(0).alias("closed")))
+    ends = (history.where(F.col(VALID_TO).isNotNull())
+            .select(F.to_date(VALID_TO).alias("run_date"), F.lit(0).alias("opened"),
+                    F.lit(0).alias("new_keys"), F.lit(1).alias("closed")))
+    return (starts.unionByName(ends).groupBy("run_date")
+            .agg(F.sum("opened").cast("bigint").alias("versions_opened"),
+                 F.sum("new_keys").cast("bigint").alias("new_customers"),
+                 F.sum("closed").cast("bigint").alias("versions_closed")))

@@ -114,6 +114,22 @@ def dim_customers_as_of(history: DataFrame, stg_orders: DataFrame, day: dt.date)
                          ["customer_id", "name", "email", "city"])
 
 
+def city_summary(dim: DataFrame) -> DataFrame:
+    """Active customers, buyers, orders and amount per city of the customer dimension.
+
+    NULL cities form their own group; ``avg_order_amount`` is the amount per
+    order, NULL for a city without orders.
+    """
+    return (dim.groupBy("city").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("order_count") > 0).alias("buying_customers"),
+        F.sum("order_count").cast("bigint").alias("orders"),
+        F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
+        .withColumn("avg_order_amount", F.when(
+            F.col("orders") > 0, F.round(F.col("total_amount") / F.col("orders"), 2)
+        ).cast("decimal(38,2)")))
+
+
 def dim_customers_history(history: DataFrame) -> DataFrame:
     """Each version with its bounds, a far-future end when open, and a current flag."""
     return history.select(
