@@ -50,9 +50,6 @@ class RunContext:
         """``run_ts`` as a TIMESTAMP_NTZ literal."""
         return ts_ntz(self.run_ts)
 
-    def date_literal(self) -> Column:
-        return F.lit(self.run_date)
-
 
 def ts_ntz(value: dt.datetime | dt.date) -> Column:
     """A TIMESTAMP_NTZ literal; a date means its midnight."""

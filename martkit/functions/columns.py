@@ -103,11 +103,6 @@ def sums_by_label(value: str | Column, key: str | Column,
             for name, label in columns.items()]
 
 
-def null_safe_differs(a: Column, b: Column) -> Column:
-    """True when two values differ, a NULL and a value counting as different."""
-    return ~a.eqNullSafe(b)
-
-
 def at_midnight(c: str | Column) -> Column:
     """A date as the TIMESTAMP_NTZ of its midnight."""
     return _col(c).cast("timestamp_ntz")

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def check_unique(df: DataFrame, column: str, count_name: str = "n_rows") -> DataFrame:
@@ -86,15 +85,6 @@ class Check:
         return self.name or self.kind
 
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("model", T.StringType(), False),
-    T.StructField("check", T.StringType(), False),
-    T.StructField("column_name", T.StringType(), False),
-    T.StructField("failures", T.LongType(), False),
-    T.StructField("passed", T.BooleanType(), False),
-])
-
-
 def _row_level_counts(model: str, df: DataFrame, checks: list[Check]) -> DataFrame:
     """All not-null and expression checks of one model in one aggregate."""
     aggs = []

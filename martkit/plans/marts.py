@@ -25,7 +25,6 @@ from martkit.functions.columns import (
     days_since,
     is_open,
     open_end,
-    standardize_status,
     sums_by_label,
 )
 from martkit.operators import history as H
@@ -177,7 +176,3 @@ def missing_days(dates: DataFrame, column: str = "order_date") -> DataFrame:
     calendar = (bounds.where(F.col("lo").isNotNull())
                 .select(F.explode(F.sequence("lo", "hi")).alias(column)))
     return calendar.join(present, column, "left_anti")
-
-
-def standardized(df: DataFrame, column: str = "status") -> DataFrame:
-    return df.withColumn(column, standardize_status(column))

@@ -34,7 +34,6 @@ from martkit.sources.store import STAGED, TableStore, Version
 CUSTOMER_KEY = "customer_id"
 CUSTOMER_COLUMNS = ["customer_id", "name", "email", "city", "is_active", "signup_date"]
 TRACKED = ["city", "email", "is_active"]
-HISTORY_COLUMNS = CUSTOMER_COLUMNS + [H.VALID_FROM, H.VALID_TO]
 
 BASE_TAG = "00000000T000000"
 STATE = "state"

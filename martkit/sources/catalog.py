@@ -125,7 +125,3 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     declared = SOURCES[name]
     check_schema(_stored_schema(spark, path), declared, f"source {name} at {path}")
     return spark.read.schema(declared).parquet(path)
-
-
-def read_sources(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, root, n) for n in names]

@@ -98,9 +98,6 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
-    def tags(self, name: str) -> list[str]:
-        return [v.tag for v in self.versions(name) if v.tag is not None]
-
     def read(self, name: str) -> DataFrame:
         version = self.latest(name)
         if version is None:

@@ -70,3 +70,17 @@ def test_file_stream_loads_each_file_once(spark, tmp_path):
         .write.parquet(str(landing / "two"))
     ingest_files(spark, str(landing / "*"), "parquet", schema, target, checkpoint)
     assert spark.read.parquet(target).count() == 2
+
+
+def test_range_predicates_cover_each_key_once():
+    from martkit.sources.jdbc import range_predicates
+
+    preds = range_predicates("k", 3, 20, 4)
+    assert len(preds) == 4 and "IS NULL" in preds[0] and all("IS NULL" not in p for p in preds[1:])
+    import re
+
+    covered = []
+    for p in preds:
+        lo, hi = map(int, re.findall(r"k >= (-?\d+) AND k < (-?\d+)", p)[0])
+        covered.extend(range(lo, hi))
+    assert covered == list(range(3, 21))
