@@ -133,16 +133,22 @@ class TableStore:
     def has_part(self, name: str, tag: str) -> bool:
         return self._exists(f"{self.part_path(name, tag)}/_SUCCESS")
 
-    def append(self, name: str, df: DataFrame, tag: str) -> bool:
+    def append(self, name: str, df: DataFrame, tag: str,
+               partition_by: list[str] | None = None) -> bool:
         """Add ``df`` to an append-only table as the part ``tag``, once.
 
         A part that was committed before is left alone (False is returned),
         so replaying the same tag after a failure adds nothing twice; a part
-        left half-written by a failed attempt is rewritten.
+        left half-written by a failed attempt is rewritten.  ``partition_by``
+        lays the part out in folders per value, so readers filtering on those
+        columns read only matching folders.
         """
         if self.has_part(name, tag):
             return False
-        df.write.mode("overwrite").parquet(self.part_path(name, tag))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.part_path(name, tag))
         return True
 
     def part_tags(self, name: str) -> list[str]:

@@ -24,7 +24,8 @@ from martkit.sources.store import TableStore
 from martkit.streaming.sources import batch_tag
 
 EVENT_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
-                             T.StructField("event_time", T.TimestampNTZType())])
+                             T.StructField("event_time", T.TimestampNTZType()),
+                             T.StructField("event_date", T.DateType())])
 STATE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("_win", T.StructType([T.StructField("event_time", T.TimestampNTZType()),
@@ -51,6 +52,22 @@ class _Stateful:
         self.store = store
         self.spark = store.spark
 
+    def _seen_events(self, events: DataFrame, tag: str) -> DataFrame:
+        """Events stored by earlier batches, on the event dates of ``events`` only.
+
+        The registry is partitioned by event date; the batch's dates (bounded
+        by the calendar) select the folders to read, so a batch never scans
+        the whole registry.
+        """
+        days = [r[0] for r in events.select(F.to_date("event_time")).distinct().collect()]
+        seen = self.store.read_parts("seen_events", EVENT_SCHEMA, before=tag)
+        return seen.where(F.col("event_date").isin(days)).select("order_id", "event_time")
+
+    def _remember(self, events: DataFrame, tag: str) -> None:
+        self.store.append("seen_events", events.select(
+            "order_id", "event_time", F.to_date("event_time").alias("event_date")), tag,
+            partition_by=["event_date"])
+
     def _before(self, name: str, tag: str, schema: T.StructType) -> DataFrame:
         version = self.store.latest_before(name, tag)
         if version is None:
@@ -73,8 +90,8 @@ class OrderState(_Stateful):
             return
         valid = payload_fields(payloads).where(F.col("valid"))
         events = valid.select("order_id", "event_time").distinct()
-        seen = self.store.read_parts("seen_events", EVENT_SCHEMA, before=tag)
-        self.store.append("seen_events", events.join(seen, ["order_id", "event_time"], "left_anti"), tag)
+        seen = self._seen_events(events, tag)
+        self._remember(events.join(seen, ["order_id", "event_time"], "left_anti"), tag)
         fresh = self.spark.read.schema(EVENT_SCHEMA).parquet(self.store.part_path("seen_events", tag))
         new_counts = fresh.groupBy("order_id").agg(F.count(F.lit(1)).alias("_new"))
         key = F.struct("event_time", "payload_id")
@@ -114,7 +131,7 @@ class DailyAmounts(_Stateful):
                   .agg(first.alias("_c"), F.min("received_at").alias("received_at"))
                   .select("order_id", "event_time", "_c.payload_id", "received_at", "_c.status",
                           "_c.amount"))
-        seen = self.store.read_parts("seen_events", EVENT_SCHEMA, before=tag)
+        seen = self._seen_events(copies, tag)
         fresh = copies.join(seen, ["order_id", "event_time"], "left_anti")
         staged_path = self.store.part_path("new_events", tag)
         if not self.store.has_part("new_events", tag):
@@ -126,7 +143,7 @@ class DailyAmounts(_Stateful):
             batch = daily_amounts(new_events.where(on_time))
             self.store.write("daily_amounts", merge_daily(self._before("daily_amounts", tag, DAILY_SCHEMA),
                                                           batch), tag=tag)
-        self.store.append("seen_events", new_events.select("order_id", "event_time"), tag)
+        self._remember(new_events, tag)
 
     def result(self) -> DataFrame:
         return self._latest("daily_amounts", DAILY_SCHEMA)
