@@ -9,9 +9,9 @@ NULL to a value is a change) has its version closed at the run instant and a
 successor opened; anything else, including keys missing from the extract, is
 left alone.
 
-All operators are joins and projections on the key, so they partition by key
-and never gather a key's versions in one place except where a window over
-one key's versions is the point (interval checks, version numbering).
+All operators are joins, aggregates and projections on the key.  Where the
+neighbouring version of a key is needed, windows run per (key, day) and the
+edges are carried over, so no key's versions are gathered in one task.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.context import ts_ntz
+from martkit.operators.sequence import with_neighbour
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -169,21 +170,22 @@ def interval_problems(history: DataFrame, key: str) -> DataFrame:
 
     'empty': ``valid_to <= valid_from``; 'second_open': an open version other
     than the latest-starting open one; 'overlap' / 'gap': a closed version
-    ending after / before the next version's start.
+    ending after / before the next version's start.  The next start comes
+    from :func:`with_neighbour` over day buckets and the latest open start
+    from a per-key aggregate, so a key with very many versions is still
+    spread over many tasks.
     """
-    by_start = Window.partitionBy(key).orderBy(VALID_FROM)
-    whole = Window.partitionBy(key)
-    marked = history.select(
-        key, VALID_FROM, VALID_TO,
-        F.lead(VALID_FROM).over(by_start).alias("_next_from"),
-        F.max(F.when(F.col(VALID_TO).isNull(), F.col(VALID_FROM))).over(whole).alias("_last_open"),
-    )
+    last_open = (history.where(F.col(VALID_TO).isNull())
+                 .groupBy(F.col(key).alias("_k")).agg(F.max(VALID_FROM).alias("_last_open")))
+    marked = (with_neighbour(history.select(key, VALID_FROM, VALID_TO), key, VALID_FROM,
+                             [VALID_FROM], F.to_date(VALID_FROM), direction="next")
+              .join(last_open, F.col(key) == F.col("_k"), "left"))
     closed = F.col(VALID_TO).isNotNull()
     problems = F.array(
         F.when(closed & (F.col(VALID_TO) <= F.col(VALID_FROM)), F.lit("empty")),
         F.when(~closed & (F.col(VALID_FROM) < F.col("_last_open")), F.lit("second_open")),
-        F.when(closed & (F.col(VALID_TO) > F.col("_next_from")), F.lit("overlap")),
-        F.when(closed & (F.col(VALID_TO) < F.col("_next_from")), F.lit("gap")),
+        F.when(closed & (F.col(VALID_TO) > F.col("next_valid_from")), F.lit("overlap")),
+        F.when(closed & (F.col(VALID_TO) < F.col("next_valid_from")), F.lit("gap")),
     )
     return (marked.select(key, VALID_FROM, F.explode(F.filter(problems, lambda p: p.isNotNull()))
                           .alias("problem")))

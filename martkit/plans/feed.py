@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import json as J
 from martkit.functions.columns import standardize_status
+from martkit.operators.sequence import with_neighbour
 from martkit.sources.catalog import SOURCES
 
 log = logging.getLogger(__name__)
@@ -92,13 +93,15 @@ def status_transitions(payloads: DataFrame) -> DataFrame:
     """Counts of each status-to-status step per order, in event-time order.
 
     Status is lower-cased and trimmed; the first event of an order has a
-    NULL ``from_status``.  The lag runs over one order's events only.
+    NULL ``from_status``.  The previous event comes from
+    :func:`with_neighbour` over day buckets, so an order with very many
+    events is still spread over many tasks.
     """
     events = first_copies(valid_payloads(payloads), ["status"])
-    events = events.withColumn("status", F.lower(F.trim("status")))
-    by_time = Window.partitionBy("order_id").orderBy("event_time")
-    steps = events.select("order_id", F.lag("status").over(by_time).alias("from_status"),
-                          F.col("status").alias("to_status"))
+    events = events.select("order_id", "event_time", F.lower(F.trim("status")).alias("status"))
+    steps = (with_neighbour(events, "order_id", "event_time", ["status"], F.to_date("event_time"))
+             .select("order_id", F.col("prev_status").alias("from_status"),
+                     F.col("status").alias("to_status")))
     return steps.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
 
