@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.context import ts_ntz
-from martkit.operators.sequence import with_neighbour
+from martkit.operators.sequence import number_within, with_neighbour
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -160,9 +160,8 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: str, instant: Column,
 
 
 def number_versions(history: DataFrame, key: str, name: str = "version_no") -> DataFrame:
-    """Adds 1, 2, ... per key in ``valid_from`` order."""
-    w = Window.partitionBy(key).orderBy(VALID_FROM)
-    return history.withColumn(name, F.row_number().over(w))
+    """Adds 1, 2, ... per key in ``valid_from`` order (numbered per key and day)."""
+    return number_within(history, key, VALID_FROM, F.to_date(VALID_FROM), name)
 
 
 def interval_problems(history: DataFrame, key: str) -> DataFrame:
@@ -250,10 +249,10 @@ def close_extra_open(history: DataFrame, key: str) -> DataFrame:
     last is closed where the next open version starts, so later runs see a
     single current version.  Well-formed histories come back unchanged.
     """
-    by_start = Window.partitionBy(key).orderBy(VALID_FROM)
     closed = history.where(F.col(VALID_TO).isNotNull())
-    current = history.where(F.col(VALID_TO).isNull()).withColumn(
-        VALID_TO, F.lead(VALID_FROM).over(by_start))
+    current = with_neighbour(history.where(F.col(VALID_TO).isNull()), key, VALID_FROM, [VALID_FROM],
+                             F.to_date(VALID_FROM), direction="next")
+    current = current.withColumn(VALID_TO, F.col("next_valid_from")).drop("next_valid_from")
     return closed.unionByName(current)
 
 

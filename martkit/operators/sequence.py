@@ -44,3 +44,23 @@ def with_neighbour(df: DataFrame, key: str, order: str, columns: Sequence[str],
     return joined.select(*df.columns, *[
         F.when(F.col("_edge"), F.col("_carry")[c]).otherwise(F.col(f"_in_{c}")).alias(f"{prefix}{c}")
         for c in columns])
+
+
+def number_within(df: DataFrame, key: str, order: str, bucket: Column,
+                  name: str = "row_no") -> DataFrame:
+    """Adds 1, 2, ... per key in ``order`` order, numbering each (key, bucket) apart.
+
+    Rows are counted per (key, bucket); the running total of the earlier
+    buckets of the key (a window over the small count table) is the offset
+    of each bucket, and rows are numbered within their bucket.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    counts = tagged.groupBy(F.col(key).alias("_ck"), F.col("_bucket").alias("_cb")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_ck").orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_ck", "_cb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    same = F.col(key).eqNullSafe(F.col("_ck")) & F.col("_bucket").eqNullSafe(F.col("_cb"))
+    numbered = tagged.withColumn("_rn", F.row_number().over(
+        Window.partitionBy(key, "_bucket").orderBy(order)))
+    return (numbered.join(offsets, same, "left")
+            .select(*df.columns, (F.col("_off") + F.col("_rn")).cast("int").alias(name)))

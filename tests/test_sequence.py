@@ -29,3 +29,17 @@ def test_matches_a_window_over_the_key(spark, direction):
                      shift("t").over(w).alias(prefix + "t"))
     key = lambda r: tuple(str(x) for x in r)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_number_within_matches_row_number(spark):
+    rng = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(k, start + dt.timedelta(minutes=m)) for k in (1, 2, None)
+            for m in rng.sample(range(0, 20 * 24 * 60), 200 if k == 1 else 7)]
+    df = spark.createDataFrame(rows, "k long, t timestamp")
+    from martkit.operators.sequence import number_within
+
+    got = number_within(df, "k", "t", F.to_date("t"), "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t")))
+    key = lambda r: tuple(str(x) for x in r)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
