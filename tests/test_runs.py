@@ -100,3 +100,45 @@ def test_daily_job_stops_when_nothing_arrived(spark, tmp_path):
                                      "customer_history": HISTORY})
     row = jobs.ingest_and_refresh(spark, root, run_date=D(2024, 1, 10)).collect()[0]
     assert (row.orders_appended, row.ingest_ok, row.snapshot_versions) == (0, False, None)
+
+
+def _sources(spark, root):
+    read = lambda name: spark.read.schema(SOURCES[name]).parquet(f"{root}/{name}.parquet")
+    return WarehouseSources(customers=lambda: read("raw_customers"), orders=lambda: read("raw_orders"),
+                            history=lambda: read("customer_history"),
+                            extracts=lambda: read("customer_extracts"))
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_gated_failure_keeps_the_published_marts(spark, tmp_path):
+    clean = _folder(spark, tmp_path / "clean", {"raw_customers": CUSTOMERS, "raw_orders": ORDERS,
+                                                "customer_history": HISTORY})
+    dirty = _folder(spark, tmp_path / "dirty", {
+        "raw_customers": CUSTOMERS + [CUSTOMERS[1]],  # a repeated row: key and e-mail repeat
+        "raw_orders": ORDERS + [(3, 1, dec("7.00"), "pendente", D(2024, 1, 3))],
+        "customer_history": HISTORY})
+    wh = Warehouse(spark, str(tmp_path / "warehouse"), RunContext.at("2024-02-01", "gated-test"))
+    first = {r.model: r.published for r in wh.refresh_gated(_sources(spark, clean)).collect()}
+    assert all(first.values())
+    before = _rows(wh.store.read("fct_orders"))
+    second = {r.model: (r.checks_failed, r.published)
+              for r in wh.refresh_gated(_sources(spark, dirty)).collect()}
+    assert second["stg_customers"] == (2, False)
+    assert second["fct_orders"][1] is False and second["dim_customers"][1] is False
+    assert _rows(wh.store.read("fct_orders")) == before
+
+
+def test_refreshing_twice_leaves_the_tables_unchanged(spark, tmp_path):
+    root = _folder(spark, tmp_path / "raw", {
+        "raw_customers": CUSTOMERS, "raw_orders": ORDERS, "customer_history": HISTORY,
+        "customer_extracts": [(D(2024, 1, 5), *c) for c in CUSTOMERS]})
+    wh = Warehouse(spark, str(tmp_path / "warehouse"), RunContext.at("2024-02-01", "layers-test"))
+    report = _rows(wh.refresh_layers(_sources(spark, root)))
+    tables = {n: _rows(wh.store.read(n)) for n in ("dim_customers", "fct_orders", "dim_customers_history")}
+    history = _rows(wh.history.read())
+    assert _rows(wh.refresh_layers(_sources(spark, root))) == report
+    assert {n: _rows(wh.store.read(n)) for n in tables} == tables
+    assert _rows(wh.history.read()) == history
