@@ -63,6 +63,16 @@ class _Stateful:
         seen = self.store.read_parts("seen_events", EVENT_SCHEMA, before=tag)
         return seen.where(F.col("event_date").isin(days)).select("order_id", "event_time")
 
+    def _typed(self, payloads: DataFrame, tag: str) -> DataFrame:
+        """The batch's valid payloads with typed fields, parsed once and stored.
+
+        Every later step of the batch reads these columns instead of parsing
+        the JSON bodies again.
+        """
+        fields = payload_fields(payloads).where(F.col("valid")).drop("body", "_v", "reason", "valid")
+        self.store.append("typed_payloads", fields, tag)
+        return self.spark.read.parquet(self.store.part_path("typed_payloads", tag))
+
     def _remember(self, events: DataFrame, tag: str) -> None:
         self.store.append("seen_events", events.select(
             "order_id", "event_time", F.to_date("event_time").alias("event_date")), tag,
@@ -88,7 +98,7 @@ class OrderState(_Stateful):
         tag = batch_tag(batch_id)
         if self.store.has_tag("order_state", tag):
             return
-        valid = payload_fields(payloads).where(F.col("valid"))
+        valid = self._typed(payloads, tag)
         events = valid.select("order_id", "event_time").distinct()
         seen = self._seen_events(events, tag)
         self._remember(events.join(seen, ["order_id", "event_time"], "left_anti"), tag)
@@ -123,7 +133,7 @@ class DailyAmounts(_Stateful):
 
     def handle(self, payloads: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        valid = payload_fields(payloads).where(F.col("valid"))
+        valid = self._typed(payloads, tag)
         # The first copy (smallest payload id) gives status and amount; the
         # event is on time when any copy arrived in time, i.e. the earliest.
         first = F.min_by(F.struct("payload_id", "status", "amount"), F.col("payload_id"))
