@@ -34,8 +34,8 @@ AMOUNT_BY_STATUS = {
     "amount_cancelled": "Cancelado",
 }
 
-# The same columns keyed by the lower-case unaccented labels the original
-# order model compares with; standardized statuses never equal these.
+# The same columns keyed by lower-case unaccented labels, for the literal
+# variant of the order fact; standardized statuses never equal these.
 AMOUNT_BY_RAW_LABEL = {
     "amount_completed": "concluido",
     "amount_pending": "pendente",

@@ -88,7 +88,11 @@ def fct_orders(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT)
 
 def fct_orders_literal(spark: SparkSession, root: str,
                        ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
-    """The order fact with the original model's lower-case labels: every amount is zero."""
+    """The order fact compared with lower-case unaccented labels: every amount is zero.
+
+    Standardized statuses are accented and capitalized, so these labels never
+    match; the job shows what a label mismatch in the fact does.
+    """
     customers, orders = _staged(spark, root, ctx)
     return M.fct_orders(orders, customers, AMOUNT_BY_RAW_LABEL)
 

@@ -1,4 +1,5 @@
--- The order fact compared with lower-case labels, as the original model is written.
+-- The order fact compared with lower-case unaccented labels, which standardized
+-- statuses never equal.
 WITH o AS (
   SELECT customer_id, amount,
          CASE lower(status) WHEN 'concluido' THEN 'Concluído' WHEN 'pendente' THEN 'Pendente'
