@@ -1,4 +1,7 @@
-"""Generic operators: updates, appends, file loads and the file-folder stream."""
+"""Generic operators: updates, appends, file loads and the file-folder stream.
+
+All rows and files built here are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal
