@@ -135,11 +135,33 @@ def apply_extract(history: DataFrame, source: DataFrame, key: str, tracked: Sequ
     return closed.unionByName(versions)
 
 
-def as_of(history: DataFrame, instant: dt.datetime | Column) -> DataFrame:
-    """Versions in force at ``instant``: ``valid_from <= t < valid_to`` (open end allowed)."""
+EFFECTIVE_TO = "_effective_to"
+
+
+def effective_intervals(history: DataFrame, key: str) -> DataFrame:
+    """Adds the end each version is in force until: its stored end, or the next start if earlier.
+
+    In a well-formed history this is the stored ``valid_to``.  Where versions
+    of a key overlap (several open versions, or an end after the successor's
+    start) the later-starting version takes over, so at most one version of a
+    key is in force at any instant.
+    """
+    nxt = with_neighbour(history, key, VALID_FROM, [VALID_FROM], F.to_date(VALID_FROM),
+                         direction="next", prefix="_next_")
+    return nxt.withColumn(EFFECTIVE_TO, F.least(VALID_TO, "_next_valid_from")).drop("_next_valid_from")
+
+
+def as_of(history: DataFrame, instant: dt.datetime | Column, key: str = "customer_id") -> DataFrame:
+    """Versions in force at ``instant``: ``valid_from <= t`` and ``t`` before its effective end.
+
+    At most one version per key is returned, even from a history whose
+    versions overlap (see :func:`effective_intervals`).
+    """
     t = instant if isinstance(instant, Column) else ts_ntz(instant)
-    return history.where((F.col(VALID_FROM) <= t)
-                         & (F.col(VALID_TO).isNull() | (t < F.col(VALID_TO))))
+    eff = effective_intervals(history, key)
+    return (eff.where((F.col(VALID_FROM) <= t)
+                      & (F.col(EFFECTIVE_TO).isNull() | (t < F.col(EFFECTIVE_TO))))
+            .drop(EFFECTIVE_TO))
 
 
 def join_as_of(facts: DataFrame, history: DataFrame, key: str, instant: Column,
@@ -147,12 +169,13 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: str, instant: Column,
     """Each fact row with the version of its key in force at its ``instant``.
 
     A left join on the key with the interval test as an extra join condition:
-    facts without a matching version keep NULL version columns.  ``columns``
-    maps output names to history columns.
+    facts without a matching version keep NULL version columns.  Versions are
+    taken with their effective ends, so a fact matches at most one version.
+    ``columns`` maps output names to history columns.
     """
-    versions = history.select(F.col(key).alias("_hk"), F.col(VALID_FROM).alias("_hf"),
-                              F.col(VALID_TO).alias("_ht"),
-                              *[F.col(src).alias(out) for out, src in columns.items()])
+    versions = effective_intervals(history, key).select(
+        F.col(key).alias("_hk"), F.col(VALID_FROM).alias("_hf"), F.col(EFFECTIVE_TO).alias("_ht"),
+        *[F.col(src).alias(out) for out, src in columns.items()])
     facts = facts.withColumn("_instant", instant)
     cond = ((F.col(key) == F.col("_hk")) & (F.col("_hf") <= F.col("_instant"))
             & (F.col("_ht").isNull() | (F.col("_instant") < F.col("_ht"))))

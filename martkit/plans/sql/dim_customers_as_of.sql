@@ -1,8 +1,11 @@
 -- Active customers as of 2024-06-30 with metrics over orders up to that day.
-WITH v AS (
-  SELECT * FROM customer_history
+WITH eh AS (
+  SELECT *, least(valid_to, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from)) AS eff_to
+  FROM customer_history),
+v AS (
+  SELECT * FROM eh
   WHERE valid_from <= TIMESTAMP '2024-06-30 00:00:00'
-    AND (valid_to IS NULL OR TIMESTAMP '2024-06-30 00:00:00' < valid_to) AND is_active),
+    AND (eff_to IS NULL OR TIMESTAMP '2024-06-30 00:00:00' < eff_to) AND is_active),
 m AS (
   SELECT customer_id, count(*) AS order_count, sum(amount) AS total_amount,
          sum(CAST(amount * 100 AS HUGEINT)) AS cents, count(amount) AS n,

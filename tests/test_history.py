@@ -172,3 +172,17 @@ def test_interval_problems(spark):
     got = sorted((r.customer_id, r.valid_from.day, r.problem)
                  for r in H.interval_problems(hist, "customer_id").collect())
     assert got == [(1, 1, "overlap"), (1, 4, "gap"), (1, 10, "second_open"), (2, 3, "empty")]
+
+
+def test_overlapping_versions_give_one_version_in_force(spark):
+    t = lambda m, d: dt.datetime(2024, m, d)
+    hist = frame(spark, "customer_history", [
+        (1, "A", None, "Recife", True, None, t(1, 1), None),    # left open by mistake
+        (1, "A", None, "Natal", True, None, t(3, 1), None),     # the later open version
+        (1, "A", None, "Olinda", True, None, t(2, 1), t(4, 1)),  # ends after the next start
+    ])
+    cities = {i: [r.city for r in H.as_of(hist, i).collect()] for i in (t(1, 15), t(2, 15), t(3, 15))}
+    assert cities == {t(1, 15): ["Recife"], t(2, 15): ["Olinda"], t(3, 15): ["Natal"]}
+    facts = spark.createDataFrame([(1, D(2024, 3, 15))] * 2, "customer_id long, d date")
+    joined = H.join_as_of(facts, hist, "customer_id", F.col("d").cast("timestamp_ntz"), {"c": "city"})
+    assert [r.c for r in joined.collect()] == ["Natal", "Natal"]
