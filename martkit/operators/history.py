@@ -88,9 +88,11 @@ def changes(history: DataFrame, source: DataFrame, key: str,
     """Source keys that are new or whose tracked columns differ from their open version.
 
     Returns the key, ``change_type`` ('new' or 'changed') and the source's
-    tracked values.
+    tracked values.  A key stored with several open versions is compared with
+    the latest-starting one, as a snapshot run would.
     """
-    current = (history.where(F.col(VALID_TO).isNull())
+    current = (close_extra_open(history.select(key, *tracked, VALID_FROM, VALID_TO), key)
+               .where(F.col(VALID_TO).isNull())
                .select(F.col(key).alias("_k"), F.struct(*tracked).alias("_old")))
     src = source.select(key, *tracked).dropDuplicates()
     joined = src.join(current, F.col(key) == F.col("_k"), "left")
