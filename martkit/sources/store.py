@@ -60,25 +60,35 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str, committed_only: bool = True) -> list[Version]:
+    def _listed(self, name: str) -> list[Version]:
+        """Version folders of ``name`` in sequence order, committed or not."""
         out = []
         base = self.table_path(name)
         for child in self._children(base):
             if not child.startswith("v"):
                 continue
             seq_text, _, tag = child[1:].partition("-")
-            if not seq_text.isdigit():
-                continue
-            path = f"{base}/{child}"
-            if committed_only and not self._exists(f"{path}/_SUCCESS"):
-                continue
-            out.append(Version(int(seq_text), tag or None, path))
+            if seq_text.isdigit():
+                out.append(Version(int(seq_text), tag or None, f"{base}/{child}"))
         return sorted(out, key=lambda v: v.seq)
 
+    def _committed(self, version: Version) -> bool:
+        return self._exists(f"{version.path}/_SUCCESS")
+
+    def versions(self, name: str, committed_only: bool = True) -> list[Version]:
+        listed = self._listed(name)
+        return [v for v in listed if self._committed(v)] if committed_only else listed
+
     def latest(self, name: str) -> Version | None:
-        """The newest committed version that is not a staged candidate."""
-        found = [v for v in self.versions(name) if not (v.tag or "").startswith(STAGED)]
-        return found[-1] if found else None
+        """The newest committed version that is not a staged candidate.
+
+        Folders are checked newest first, so a read costs one listing and
+        usually one marker check, however many versions are kept.
+        """
+        for v in reversed(self._listed(name)):
+            if not (v.tag or "").startswith(STAGED) and self._committed(v):
+                return v
+        return None
 
     def stage(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> Version:
         """Write a candidate version that readers ignore until it is published."""
@@ -111,7 +121,7 @@ class TableStore:
         ``sort_by`` range-partitions and sorts the rows, so that reading the
         files in name order gives them in that order.
         """
-        every = self.versions(name, committed_only=False)
+        every = self._listed(name)
         seq = (every[-1].seq + 1) if every else 1
         folder = f"v{seq:08d}" + (f"-{tag}" if tag else "")
         path = f"{self.table_path(name)}/{folder}"
@@ -164,8 +174,10 @@ class TableStore:
 
     def latest_before(self, name: str, tag: str) -> Version | None:
         """The newest committed version whose tag sorts below ``tag``."""
-        found = [v for v in self.versions(name) if v.tag is not None and v.tag < tag]
-        return found[-1] if found else None
+        for v in reversed(self._listed(name)):
+            if v.tag is not None and v.tag < tag and self._committed(v):
+                return v
+        return None
 
     def has_tag(self, name: str, tag: str) -> bool:
-        return any(v.tag == tag for v in self.versions(name))
+        return any(v.tag == tag and self._committed(v) for v in self._listed(name))
