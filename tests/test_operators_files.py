@@ -87,3 +87,18 @@ def test_range_predicates_cover_each_key_once():
         lo, hi = map(int, re.findall(r"k >= (-?\d+) AND k < (-?\d+)", p)[0])
         covered.extend(range(lo, hi))
     assert covered == list(range(3, 21))
+
+
+def test_load_parquet_files_checks_the_schema(spark, tmp_path):
+    import pytest
+
+    from martkit.sources.catalog import SchemaMismatch
+
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    spark.createDataFrame([(1, 2, Decimal("1.00"), "x", D(2024, 1, 1))], SOURCES["raw_orders"]) \
+        .write.parquet(good)
+    spark.createDataFrame([(1, "2")], "order_id long, customer_id string").write.parquet(bad)
+    loaded, rejected = load_files(spark, good, "parquet", SOURCES["raw_orders"], str(tmp_path / "a1"))
+    assert loaded.count() == 1 and rejected.count() == 0
+    with pytest.raises(SchemaMismatch):
+        load_files(spark, bad, "parquet", SOURCES["raw_orders"], str(tmp_path / "a2"))

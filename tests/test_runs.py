@@ -142,3 +142,17 @@ def test_refreshing_twice_leaves_the_tables_unchanged(spark, tmp_path):
     assert _rows(wh.refresh_layers(_sources(spark, root))) == report
     assert {n: _rows(wh.store.read(n)) for n in tables} == tables
     assert _rows(wh.history.read()) == history
+
+
+def test_layers_are_selectable(spark, tmp_path):
+    root = _folder(spark, tmp_path / "raw", {
+        "raw_customers": CUSTOMERS, "raw_orders": ORDERS, "customer_history": HISTORY,
+        "customer_extracts": [(D(2024, 1, 5), *c) for c in CUSTOMERS]})
+    wh = Warehouse(spark, str(tmp_path / "warehouse"), RunContext.at("2024-02-01", "layers-pick"))
+    assert wh.refresh_layers(_sources(spark, root), ["snapshot"]) is None
+    assert wh.history.exists() and not wh.store.exists("dim_customers")
+    report = wh.refresh_layers(_sources(spark, root), ["staging", "marts", "tests"])
+    assert report.count() == 22
+    assert spark.table("stg_orders").count() == len(ORDERS)
+    with pytest.raises(ValueError):
+        wh.refresh_layers(_sources(spark, root), ["everything"])
