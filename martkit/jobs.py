@@ -22,9 +22,9 @@ from martkit.functions.columns import (
     ACCEPTED_STATUSES,
     AMOUNT_BY_RAW_LABEL,
     AMOUNT_BY_STATUS,
-    cents_to_units as cents_expr,
+    at_midnight,
 )
-from martkit.functions.columns import at_midnight
+from martkit.functions.columns import cents_to_units as cents_expr
 from martkit.operators import history as H
 from martkit.operators import quality as Q
 from martkit.plans import feed as FD
