@@ -176,11 +176,12 @@ def check_ingested(spark: SparkSession, root: str,
 def quality_report(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
     """The 22 data tests over staged models and marts, with failure counts."""
     customers, orders = _staged(spark, root, ctx)
+    rollup = M.customer_rollup(orders)
     models = {
         "stg_customers": customers,
         "stg_orders": orders,
-        "dim_customers": M.dim_customers(customers, orders),
-        "fct_orders": M.fct_orders(orders, customers),
+        "dim_customers": M.dim_customers(customers, orders, rollup),
+        "fct_orders": M.fct_orders(orders, customers, rollup=rollup),
     }
     return Q.run_checks(spark, models, WAREHOUSE_CHECKS)
 

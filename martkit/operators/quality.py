@@ -173,4 +173,5 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame],
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
     return (report.select("model", "check", "column_name", failures.alias("failures"), "ordinal")
             .withColumn("passed", F.col("failures") == 0)
-            .orderBy("ordinal").drop("ordinal"))
+            # One row per check: sorted in a single task, no range shuffle.
+            .coalesce(1).sortWithinPartitions("ordinal").drop("ordinal"))

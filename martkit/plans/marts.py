@@ -47,16 +47,37 @@ def order_detail(stg_orders: DataFrame, stg_customers: DataFrame, ctx: RunContex
     )
 
 
+def customer_rollup(stg_orders: DataFrame) -> DataFrame:
+    """One aggregate of the orders per customer that both marts read.
+
+    It holds the dimension's metrics and the fact's per-status sums, so a
+    job building both (or testing both) aggregates the order table once and
+    Spark reuses the one shuffle.
+    """
+    return stg_orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("amount").alias("total_amount"),
+        F.avg("amount").alias("avg_amount"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        *sums_by_label("amount", "status", AMOUNT_BY_STATUS))
+
+
 def fct_orders(stg_orders: DataFrame, stg_customers: DataFrame,
-               columns: dict[str, str] = AMOUNT_BY_STATUS) -> DataFrame:
+               columns: dict[str, str] = AMOUNT_BY_STATUS,
+               rollup: DataFrame | None = None) -> DataFrame:
     """Amounts per customer, name and city, one column per status label.
 
     Equal to grouping ``order_detail`` by (customer_id, customer_name, city)
     and summing ``amount`` per label, with NULL keys forming groups; computed
-    by pre-aggregating orders per customer before the join.
+    by pre-aggregating orders per customer before the join (or by reading a
+    :func:`customer_rollup` of the standard labels).
     """
-    per_customer = stg_orders.groupBy("customer_id").agg(
-        *sums_by_label("amount", "status", columns))
+    if rollup is not None and dict(columns) == AMOUNT_BY_STATUS:
+        per_customer = rollup.select("customer_id", *columns)
+    else:
+        per_customer = stg_orders.groupBy("customer_id").agg(
+            *sums_by_label("amount", "status", columns))
     customers = stg_customers.select(
         F.col("customer_id").alias("_cid"), F.col("name").alias("customer_name"), "city")
     joined = per_customer.join(customers, F.col("customer_id") == F.col("_cid"), "left")
@@ -87,15 +108,20 @@ def _with_metrics(customers: DataFrame, metrics: DataFrame, keep: list[str]) ->
     )
 
 
-def dim_customers(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
+def dim_customers(stg_customers: DataFrame, stg_orders: DataFrame,
+                  rollup: DataFrame | None = None) -> DataFrame:
     """Active customers with lifetime metrics over orders of every status.
 
     ``is_active`` false and NULL are dropped; customers without orders get
-    zero metrics and NULL dates.
+    zero metrics and NULL dates.  A :func:`customer_rollup` may be passed to
+    share the order aggregate with the fact.
     """
     active = stg_customers.where(F.col("is_active"))
-    return _with_metrics(active, order_metrics(stg_orders),
-                         ["customer_id", "name", "email", "city", "signup_date"])
+    metrics = (order_metrics(stg_orders) if rollup is None
+               else rollup.where(F.col("customer_id").isNotNull()).select(
+                   "customer_id", "order_count", "total_amount", "avg_amount",
+                   "first_order_date", "last_order_date"))
+    return _with_metrics(active, metrics, ["customer_id", "name", "email", "city", "signup_date"])
 
 
 def dim_customers_as_of(history: DataFrame, stg_orders: DataFrame, day: dt.date) -> DataFrame:
