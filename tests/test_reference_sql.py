@@ -16,3 +16,16 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     expected = duckdb_rows(reference_sql(name), root)
     actual = spark_rows(getattr(jobs, name)(spark, root))
     assert diff(expected, actual) == ""
+
+
+@pytest.mark.parametrize("name", ["scd2_apply", "json_extract", "stream_daily_amounts",
+                                  "scd2_join_as_of", "order_detail"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    root = str(data_dir / "sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        actual = spark_rows(getattr(jobs, name)(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert diff(duckdb_rows(reference_sql(name), root), actual) == ""
