@@ -340,7 +340,7 @@ def assign_order_ids(spark: SparkSession, root: str) -> DataFrame:
 def append_orders(spark: SparkSession, root: str) -> DataFrame:
     """The order source with every batch row appended (replays included), ids NULL."""
     store = _work_store(spark, "append_orders")
-    store.write("raw_orders", read_source(spark, root, "raw_orders"))
+    store.append("raw_orders", read_source(spark, root, "raw_orders"), "base")
     return I.append_orders(store, "raw_orders", read_source(spark, root, "order_batches"))
 
 
