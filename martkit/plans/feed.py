@@ -94,12 +94,13 @@ def status_transitions(payloads: DataFrame) -> DataFrame:
 
     Status is lower-cased and trimmed; the first event of an order has a
     NULL ``from_status``.  The previous event comes from
-    :func:`with_neighbour` over day buckets, so an order with very many
+    :func:`with_neighbour` over hour buckets, so an order with very many
     events is still spread over many tasks.
     """
     events = first_copies(valid_payloads(payloads), ["status"])
     events = events.select("order_id", "event_time", F.lower(F.trim("status")).alias("status"))
-    steps = (with_neighbour(events, "order_id", "event_time", ["status"], F.to_date("event_time"))
+    steps = (with_neighbour(events, "order_id", "event_time", ["status"],
+                            F.date_trunc("hour", "event_time"))
              .select("order_id", F.col("prev_status").alias("from_status"),
                      F.col("status").alias("to_status")))
     return steps.groupBy("from_status", "to_status").agg(
