@@ -90,7 +90,9 @@ def repeated_lines(documents: DataFrame, min_chars: int = 200) -> DataFrame:
 
     name = ["n", "head", "tail"]
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc", "start")
-    earliest = spans.groupBy(*name).agg(F.min(order).alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
+    # Stored, so that the join can split a run that very many documents share.
+    earliest = scratch.store("earliest", spans.groupBy(*name).agg(
+        F.min(order).alias("_first"), F.count("*").alias("_n")).filter("_n > 1"))
     later = spans.join(earliest, name).filter(order != F.col("_first"))
     gone = later.select("doc", F.explode(F.sequence(F.col("start"), F.expr("start + n - 1"))).alias("at")).distinct()
     return gone.join(repeated.select("doc", "at", "line"), ["doc", "at"]) \

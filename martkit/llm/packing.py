@@ -9,9 +9,11 @@ dot product, until none fits; then the next one is opened.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,12 @@ from pyspark.sql import types as T
 
 from martkit.llm.common import Scratch
 
-#: Words whose ids a worker remembers at most.
-_KNOWN_WORDS = 400_000
+#: Recent words whose ids a worker remembers, besides as many older ones.
+_KNOWN_WORDS = 250_000
+#: Lower-case Latin letters, perhaps with punctuation behind them: one or two runs.
+_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿāăąćčďđēęěğīłńňōőœřśşšţťūůűźżž]+)([-.,;:!?*#$%&)]+)?")
+#: How byte-level BPE writes the bytes that aren't printable in Latin-1; spaces stay between words.
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])} | {32: 32}
 #: Examples that are packed together, on average.
 _BLOCK_SIZE = 2048
 
@@ -31,27 +37,58 @@ _BLOCK_SIZE = 2048
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins words.
 
-    Frequent words are encoded once and remembered.
+    Needs byte-level BPE whose tokens mark the end of a word, over lower-cased text
+    that is cut into runs of letters and of punctuation.  Plain words are cut here:
+    many are encoded at once, and the marks tell them apart.  Recent words are
+    remembered.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._known: dict[bytes, bytes] = {}
+        self._runs = Tokenizer(self._tokenizer.model)
+        self._runs.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_end[[i for token, i in vocabulary.items()
+                      if token.endswith(self._tokenizer.model.end_of_word_suffix)]] = True
+        self._new: dict[bytes, bytes] = {}
+        self._old: dict[bytes, bytes] = {}
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        plain, runs, last, other = [], [], [], []
+        for word in words:
+            text = normalize("NFC", word.decode()).lower()
+            if match := _PLAIN_WORD.fullmatch(text):
+                plain.append(word)
+                runs.extend(filter(None, match.groups()))
+                last.append(len(runs) - 1)
+            else:
+                other.append(word)
+        if plain:
+            ids = np.array(self._runs.encode(" ".join(runs).encode().decode("latin-1").translate(_BYTE_LETTERS),
+                                             add_special_tokens=False).ids, "<u4")
+            ends = ((np.flatnonzero(self._is_end[ids])[last] + 1) * 4).tolist()
+            packed = ids.tobytes()
+            self._new.update((w, packed[a:b]) for w, a, b in zip(plain, [0, *ends[:-1]], ends, strict=True))
+        for word, found in zip(other, self._tokenizer.encode_batch_fast(
+                [w.decode() for w in other], add_special_tokens=False), strict=True):
+            self._new[word] = array("I", found.ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as unsigned little-endian 32-bit numbers."""
         words = (text or "").encode("utf-8", "replace").split()
-        known = self._known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > _KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            ids = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, ids, strict=True))
+        missing = set(words).difference(self._new)
+        if len(self._new) + len(missing) > _KNOWN_WORDS:
+            self._old, self._new, missing = self._new, {}, set(words)
+        if missing:
+            remembered = {w for w in missing if w in self._old}
+            self._new.update((w, self._old[w]) for w in remembered)
+            if missing := missing - remembered:
+                self._encode_words(list(missing))
+        known = self._new
         return b"".join([known[w] for w in words])
 
 
