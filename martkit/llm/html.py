@@ -168,4 +168,5 @@ def extract_text(html: Column, weights: Weights) -> Column:
     def extract(pages: pd.Series) -> pd.Series:
         return pd.Series([main_text(p, weights) for p in pages], dtype=object)
 
-    return extract(html)
+    # Not to be run again for a filter on its result.
+    return extract.asNondeterministic()(html)

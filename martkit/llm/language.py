@@ -119,4 +119,5 @@ def identify_language(text: Column, profiles: Profiles) -> Column:
     def identify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.identify(t) for t in texts], columns=["lang", "score"])
 
-    return identify(text)
+    # Not to be run again for a filter on its result.
+    return identify.asNondeterministic()(text)

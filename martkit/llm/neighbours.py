@@ -32,11 +32,11 @@ _SIDE_BY_SIDE = 256
 class Settings:
     """How much the graph and the searches look at."""
 
-    neighbours: int = 20
+    neighbours: int = 24
     orderings: int = 4
     rounds: int = 4
-    breadth: int = 200
-    widened: int = 40
+    breadth: int = 400
+    widened: int = 80
     steps: int = 8
     entries: int = 512
 

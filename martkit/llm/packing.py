@@ -110,7 +110,8 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
         encoder = _encoder(tokenizer_file)
         return pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
 
-    return encode(text)
+    # Not to be run again for a filter on its result.
+    return encode.asNondeterministic()(text)
 
 
 def cut_into_pieces(encoded: DataFrame, max_tokens: int) -> DataFrame:
