@@ -212,7 +212,7 @@ def scd2_initial(spark: SparkSession, root: str) -> DataFrame:
     """First snapshot run without stored history: one open version per customer."""
     first, extract = _earliest_extract(_extracts(spark, root))
     H.validate_extract(extract, "customer_id")
-    return H.open_versions(extract, dt.datetime.combine(first, dt.time()))
+    return H.open_versions(extract, dt.datetime.combine(first or dt.date.min, dt.time()))
 
 
 def scd2_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +227,8 @@ def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
     first, extract = _earliest_extract(_extracts(spark, root))
     history = HistoryStore(_work_store(spark, "scd2_apply"))
     history.initialize(read_source(spark, root, "customer_history"))
-    history.apply(extract, dt.datetime.combine(first, dt.time()))
+    if first is not None:
+        history.apply(extract, dt.datetime.combine(first, dt.time()))
     return history.read()
 
 
@@ -374,9 +375,9 @@ def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
     area = new_work_dir(spark, "quarantine_orders") + "/orders_checked"
     tagged = I.order_reasons(read_source(spark, root, "raw_orders"),
                              read_source(spark, root, "raw_customers"))
-    (tagged.withColumn("quarantined", F.size("reasons") > 0)
-     .write.partitionBy("quarantined").parquet(area))
-    return spark.read.parquet(f"{area}/quarantined=true").select(
+    tagged = tagged.withColumn("quarantined", F.size("reasons") > 0)
+    tagged.write.partitionBy("quarantined").parquet(area)
+    return spark.read.schema(tagged.schema).parquet(area).where("quarantined").select(
         "order_id", "customer_id", "amount", "status", "order_date", "reasons")
 
 

@@ -137,51 +137,39 @@ def apply_extract(history: DataFrame, source: DataFrame, key: str, tracked: Sequ
     return closed.unionByName(versions)
 
 
-EFFECTIVE_TO = "_effective_to"
-
-
-def effective_intervals(history: DataFrame, key: str) -> DataFrame:
-    """Adds the end each version is in force until: its stored end, or the next start if earlier.
-
-    In a well-formed history this is the stored ``valid_to``.  Where versions
-    of a key overlap (several open versions, or an end after the successor's
-    start) the later-starting version takes over, so at most one version of a
-    key is in force at any instant.
-    """
-    nxt = with_neighbour(history, key, VALID_FROM, [VALID_FROM], F.to_date(VALID_FROM),
-                         direction="next", prefix="_next_")
-    return nxt.withColumn(EFFECTIVE_TO, F.least(VALID_TO, "_next_valid_from")).drop("_next_valid_from")
+def _in_force(instant: Column) -> Column:
+    return (F.col(VALID_FROM) <= instant) & (F.col(VALID_TO).isNull() | (instant < F.col(VALID_TO)))
 
 
 def as_of(history: DataFrame, instant: dt.datetime | Column, key: str = "customer_id") -> DataFrame:
-    """Versions in force at ``instant``: ``valid_from <= t`` and ``t`` before its effective end.
+    """The version of each key in force at ``instant``: ``valid_from <= t`` and ``t < valid_to``.
 
-    At most one version per key is returned, even from a history whose
-    versions overlap (see :func:`effective_intervals`).
+    The interval test comes first, so it reaches the scan.  Where stored
+    versions of a key overlap, the latest-starting one of those in force counts.
     """
     t = instant if isinstance(instant, Column) else ts_ntz(instant)
-    eff = effective_intervals(history, key)
-    return (eff.where((F.col(VALID_FROM) <= t)
-                      & (F.col(EFFECTIVE_TO).isNull() | (t < F.col(EFFECTIVE_TO))))
-            .drop(EFFECTIVE_TO))
+    version = F.struct(*[F.col(c) for c in history.columns])
+    return (history.where(_in_force(t)).groupBy(F.col(key).alias("_k"))
+            .agg(F.max_by(version, F.col(VALID_FROM)).alias("_v")).select("_v.*"))
 
 
 def join_as_of(facts: DataFrame, history: DataFrame, key: str, instant: Column,
                columns: Mapping[str, str]) -> DataFrame:
     """Each fact row with the version of its key in force at its ``instant``.
 
-    A left join on the key with the interval test as an extra join condition:
-    facts without a matching version keep NULL version columns.  Versions are
-    taken with their effective ends, so a fact matches at most one version.
-    ``columns`` maps output names to history columns.
+    Each distinct (key, instant) pair is looked up once, as in :func:`as_of`, and
+    joined back, so a key with very many facts costs one lookup per instant.
+    Facts without a matching version keep NULL version columns.  ``columns`` maps
+    output names to history columns.
     """
-    versions = effective_intervals(history, key).select(
-        F.col(key).alias("_hk"), F.col(VALID_FROM).alias("_hf"), F.col(EFFECTIVE_TO).alias("_ht"),
-        *[F.col(src).alias(out) for out, src in columns.items()])
     facts = facts.withColumn("_instant", instant)
-    cond = ((F.col(key) == F.col("_hk")) & (F.col("_hf") <= F.col("_instant"))
-            & (F.col("_ht").isNull() | (F.col("_instant") < F.col("_ht"))))
-    return facts.join(versions, cond, "left").drop("_hk", "_hf", "_ht", "_instant")
+    pairs = facts.select(F.col(key).alias("_fk"), F.col("_instant").alias("_at")).dropna().distinct()
+    version = F.struct(*[F.col(src).alias(out) for out, src in columns.items()])
+    found = (pairs.join(history, (F.col("_fk") == F.col(key)) & _in_force(F.col("_at")))
+             .groupBy("_fk", "_at").agg(F.max_by(version, F.col(VALID_FROM)).alias("_v")))
+    return (facts.join(found, (F.col(key) == F.col("_fk")) & (F.col("_instant") == F.col("_at")), "left")
+            .select(*[F.col(c) for c in facts.columns if c != "_instant"],
+                    *[F.col("_v")[c].alias(c) for c in columns]))
 
 
 def number_versions(history: DataFrame, key: str, name: str = "version_no") -> DataFrame:

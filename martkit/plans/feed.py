@@ -35,7 +35,7 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
     # every field below reads it.
     payloads = payloads.withColumn("_v", J.parse(F.col("body")))
     v = F.col("_v")
-    obj = F.coalesce(F.startswith(F.ltrim("body"), F.lit("{")) & v.isNotNull(), F.lit(False))
+    obj = J.holds_object(v)
     fields = {
         "order_id": J.get_integer(v, "$.order_id"),
         "event_time": J.get_timestamp(v, "$.event_time"),

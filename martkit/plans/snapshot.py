@@ -139,17 +139,23 @@ class HistoryStore:
                                      self.key)
         self._write(history, BASE_TAG)
 
-    def apply(self, extract: DataFrame, run_ts: dt.datetime, validate: bool = True) -> bool:
+    def apply(self, extract: DataFrame, run_ts: dt.datetime, validate: bool = True,
+              again: bool = False) -> bool:
         """Apply one full extract at ``run_ts``; False when that run was already applied.
 
+        ``again``: the newest run is computed anew from the versions before it, for
+        an extract that has become complete since.
+
         Fails, writing nothing readers see, on a NULL key, on a key held by
         different rows, or when ``run_ts`` is not after every stored start.
         """
         last = self.last_run()
-        if last is not None and run_ts <= last:
+        if last is not None and run_ts < last:
+            raise H.HistoryError(f"run {run_ts} is older than the last stored run {last}")
+        if run_ts == last and not again:
             return False
         source = extract.select(*self.columns)
-        current = self.open_versions()
+        current = self._read(self._runs()[-2].path, "open") if run_ts == last else self.open_versions()
         conflicts = None
         if validate:
             if last is None:
