@@ -2,8 +2,9 @@
 
 Customer 3 is inactive, 4 has no city and 6 has no orders.  Order 3 sits on
 the zero boundary; orders 4 ('Concluído' typed with an accent) and 5 (NULL)
-both become 'Desconhecido'.  The batch appends five orders dated the run day
-and moves customer 2 to Brasília.  All names and values are made up.
+both become 'Desconhecido'.  The batch gives the first orders of customer 6,
+one of them with an unknown status, and customer 4 gets a city.  All names and
+values are made up for the test.
 """
 
 import datetime as dt
@@ -37,8 +38,8 @@ ORDERS = [
     (5, 4, dec("20.00"), None, D(2024, 1, 3)),
 ]
 BATCH = [
-    (1, dec("320.00"), "concluido"), (2, dec("150.50"), "pendente"), (3, dec("890.00"), "concluido"),
-    (4, dec("45.00"), "cancelado"), (5, dec("670.00"), "concluido"),
+    (6, dec("12.40"), "PENDENTE"), (6, dec("7.60"), "devolvido"),
+    (3, dec("99.99"), "Cancelado"), (1, dec("30.75"), "concluido"),
 ]
 
 
@@ -53,15 +54,15 @@ def warehouse(spark):
     numbered = I.assign_ids(orders, batch)
     orders = orders.unionByName(I.align_to(numbered, I.ORDER_COLUMNS, I.order_types()))
     updates = spark.createDataFrame(
-        [(1, dt.datetime(2024, 1, 10, 8), 2, "city", "Brasília")],
+        [(1, dt.datetime(2024, 1, 10, 8), 4, "city", "Maceió")],
         "update_id long, updated_at timestamp_ntz, customer_id long, field string, new_value string")
     customers = I.apply_updates(customers, updates)
     return stg_customers(customers, CTX), stg_orders(orders, CTX), numbered
 
 
-def test_new_orders_get_ids_six_to_ten(warehouse):
+def test_new_orders_get_ids_six_to_nine(warehouse):
     _, _, numbered = warehouse
-    assert sorted(r.order_id for r in numbered.collect()) == [6, 7, 8, 9, 10]
+    assert sorted(r.order_id for r in numbered.collect()) == [6, 7, 8, 9]
 
 
 def test_dim_customers(warehouse):
@@ -69,11 +70,11 @@ def test_dim_customers(warehouse):
     rows = {r.customer_id: r for r in M.dim_customers(customers, orders).collect()}
     assert sorted(rows) == [1, 2, 4, 5, 6]
     expect = {
-        1: (3, "470.25", "156.750000", D(2024, 1, 1), D(2024, 1, 10)),
-        2: (3, "160.50", "53.500000", D(2024, 1, 2), D(2024, 1, 10)),
-        4: (2, "65.00", "32.500000", D(2024, 1, 3), D(2024, 1, 10)),
-        5: (1, "670.00", "670.000000", D(2024, 1, 10), D(2024, 1, 10)),
-        6: (0, "0.00", "0.000000", None, None),
+        1: (3, "181.00", "60.333333", D(2024, 1, 1), D(2024, 1, 10)),
+        2: (2, "10.00", "5.000000", D(2024, 1, 2), D(2024, 1, 3)),
+        4: (1, "20.00", "20.000000", D(2024, 1, 3), D(2024, 1, 3)),
+        5: (0, "0.00", "0.000000", None, None),
+        6: (2, "20.00", "10.000000", D(2024, 1, 10), D(2024, 1, 10)),
     }
     for cid, (n, total, avg, first, last) in expect.items():
         r = rows[cid]
@@ -86,11 +87,11 @@ def test_fct_orders(warehouse):
     customers, orders, _ = warehouse
     rows = {r.customer_id: tuple(r)[1:] for r in M.fct_orders(orders, customers).collect()}
     assert rows == {
-        1: ("ANA SOUZA", "São Paulo", dec("420.00"), dec("50.25"), dec("0.00")),
-        2: ("JOÃO LIMA", "Brasília", dec("0.00"), dec("150.50"), dec("0.00")),
-        3: ("CARLA DIAS", "Curitiba", dec("890.00"), dec("0.00"), dec("0.00")),
-        4: ("DAVI REIS", None, dec("0.00"), dec("0.00"), dec("45.00")),
-        5: ("EVA MELO", "Natal", dec("670.00"), dec("0.00"), dec("0.00")),
+        1: ("ANA SOUZA", "São Paulo", dec("130.75"), dec("50.25"), dec("0.00")),
+        2: ("JOÃO LIMA", "Recife", dec("0.00"), dec("0.00"), dec("0.00")),
+        3: ("CARLA DIAS", "Curitiba", dec("0.00"), dec("0.00"), dec("99.99")),
+        4: ("DAVI REIS", "Maceió", dec("0.00"), dec("0.00"), dec("0.00")),
+        6: ("FÁBIO LUZ", "Belém", dec("0.00"), dec("12.40"), dec("0.00")),
     }
 
 
@@ -121,7 +122,7 @@ def test_fct_matches_join_then_aggregate_with_repeated_customers(spark):
 def test_staging_keeps_every_row_and_four_labels(warehouse):
     _, orders, _ = warehouse
     rows = orders.collect()
-    assert len(rows) == 10
+    assert len(rows) == 9
     assert {r.status for r in rows} <= {"Concluído", "Pendente", "Cancelado", "Desconhecido"}
     assert {r.order_id: r.status for r in rows}[4] == "Desconhecido"
     assert {r._run_id for r in rows} == {"golden"}
