@@ -173,17 +173,28 @@ def check_ingested(spark: SparkSession, root: str,
     return Q.count_if_none(orders, F.col("order_date") == F.lit(run_date))
 
 
-def quality_report(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
-    """The 22 data tests over staged models and marts, with failure counts."""
+def _checked_models(spark: SparkSession, root: str, ctx: RunContext) -> dict[str, DataFrame]:
     customers, orders = _staged(spark, root, ctx)
     rollup = M.customer_rollup(orders)
-    models = {
+    return {
         "stg_customers": customers,
         "stg_orders": orders,
         "dim_customers": M.dim_customers(customers, orders, rollup),
         "fct_orders": M.fct_orders(orders, customers, rollup=rollup),
     }
-    return Q.run_checks(spark, models, WAREHOUSE_CHECKS)
+
+
+def quality_report(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """The 22 data tests over staged models and marts, with failure counts."""
+    return Q.run_checks(spark, _checked_models(spark, root, ctx), WAREHOUSE_CHECKS)
+
+
+def run_named_check(spark: SparkSession, root: str, name: str = "stg_orders.amount.amount_not_negative",
+                    ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """One data test, chosen as ``model.column.check``; the others don't run."""
+    if name not in {c.full_name for c in WAREHOUSE_CHECKS}:
+        raise ValueError(f"unknown check {name!r}")
+    return Q.run_checks(spark, _checked_models(spark, root, ctx), WAREHOUSE_CHECKS, select=[name])
 
 
 # -- customer history -------------------------------------------------------
@@ -314,7 +325,7 @@ def snapshot_raw_customers(spark: SparkSession, root: str,
     history.initialize(read_source(spark, root, "customer_history"))
     try:
         history.apply(source, ctx.run_ts)
-    except H.HistoryError:
+    except H.ConflictingRows:
         return spark.createDataFrame([], history.read().schema)
     return history.read()
 
@@ -532,8 +543,30 @@ def ingest_and_refresh(spark: SparkSession, root: str,
                                 read_source(spark, root, "customer_updates"), run_date)
 
 
+def preview_mart_changes(spark: SparkSession, root: str, run_date: dt.date = dt.date(2024, 12, 31),
+                         ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """Customers of the active-customer mart that the ingest of ``run_date`` would add, remove or change.
+
+    Nothing is stored: both builds of the mart are compared as they are computed.
+    """
+    customers, orders = read_source(spark, root, "raw_customers"), read_source(spark, root, "raw_orders")
+    arriving = (I.latest_loads(read_source(spark, root, "order_batches"))
+                .where(F.col("batch_date") == F.lit(run_date))
+                .select(F.lit(None).cast("bigint").alias("order_id"),
+                        "customer_id", "amount", "status", "order_date"))
+    updated = I.apply_updates(customers, read_source(spark, root, "customer_updates"))
+    before = M.dim_customers(stage_customers(customers, ctx), stage_orders(orders, ctx))
+    after = M.dim_customers(stage_customers(updated, ctx), stage_orders(orders.unionByName(arriving), ctx))
+    return M.mart_changes(before, after)
+
+
 # -- reports of this library ------------------------------------------------
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers keep buying, by the month of their first order."""
+    return M.cohort_retention(read_source(spark, root, "raw_orders"))
+
+
 def snapshot_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per day of the replayed snapshot: versions opened, new customers, versions closed."""
     history = _replayed_history(spark, root, "snapshot_run_summary").read()

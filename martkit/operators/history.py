@@ -34,6 +34,10 @@ class HistoryError(ValueError):
     """An extract or history that a snapshot run must not apply."""
 
 
+class ConflictingRows(HistoryError):
+    """An extract holds different rows for one key."""
+
+
 def _any(conditions: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions) if conditions else F.lit(False)
 
@@ -57,7 +61,7 @@ def validate_extract(source: DataFrame, key: str) -> None:
         row = bad[0]
         if row[key] is None:
             raise HistoryError(f"extract has rows with a NULL {key}")
-        raise HistoryError(f"extract holds {row['n']} different rows for {key}={row[key]}")
+        raise ConflictingRows(f"extract holds {row['n']} different rows for {key}={row[key]}")
 
 
 def extract_conflicts(source: DataFrame, key: str) -> DataFrame:

@@ -84,6 +84,11 @@ class Check:
     def label(self) -> str:
         return self.name or self.kind
 
+    @property
+    def full_name(self) -> str:
+        """Names this check alone: ``model.column.label``."""
+        return f"{self.model}.{self.column}.{self.label}"
+
 
 def _row_level_counts(model: str, df: DataFrame, checks: list[Check]) -> DataFrame:
     """All not-null and expression checks of one model in one aggregate."""
@@ -138,12 +143,14 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame],
                checks: Iterable[Check], select: Iterable[str] | None = None) -> DataFrame:
     """Run a suite; one row per check with its failure count and verdict.
 
-    ``select`` names the models whose checks run (all by default); checks of
-    models missing from ``models`` are skipped.  Every check that runs yields
-    a row, with 0 failures when nothing offends.
+    ``select`` names the models whose checks run, or single checks by their
+    full name (all by default); checks of models missing from ``models`` are
+    skipped.  Every check that runs yields a row, with 0 failures when nothing
+    offends.
     """
     chosen = set(select) if select is not None else None
-    checks = [c for c in checks if c.model in models and (chosen is None or c.model in chosen)]
+    checks = [c for c in checks if c.model in models
+              and (chosen is None or not chosen.isdisjoint((c.model, c.full_name)))]
     parts: list[DataFrame] = []
     for model, df in models.items():
         mine = [c for c in checks if c.model == model]

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from martkit.context import RunContext
@@ -155,6 +156,58 @@ def city_summary(dim: DataFrame) -> DataFrame:
         ).cast("decimal(38,2)")))
 
 
+def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers whose rows of the customer dimension differ between two builds of it.
+
+    Rows are compared as bags over all columns, NULLs equal.  Equal rows are
+    counted on both sides first, so a customer repeated many times costs one
+    row.  ``profile_changed`` tells a change of the customer's own attributes
+    from one of its order metrics alone.
+    """
+    profile = ["name", "email", "city", "signup_date"]
+    metrics = ["order_count", "total_amount"]
+    sides = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+    rows = sides.groupBy(*before.columns).agg(
+        F.count_if(~F.col("_new")).alias("_before"), F.count_if(F.col("_new")).alias("_after"))
+    differs = F.bool_or(F.col("_before") != F.col("_after"))
+    sums = [F.sum(c).alias(c) for c in ("_before", "_after")]
+    profiles = rows.groupBy("customer_id", *profile).agg(
+        *sums, differs.alias("_differs"),
+        *[F.max(F.when(F.col(f"_{side}") > 0, F.col(m))).alias(f"{m}_{side}")
+          for m in metrics for side in ("before", "after")])
+    customers = profiles.groupBy("customer_id").agg(
+        *sums, differs.alias("profile_changed"), F.bool_or("_differs").alias("_differs"),
+        *[F.max(f"{m}_{side}").alias(f"{m}_{side}") for m in metrics for side in ("before", "after")])
+    change = (F.when(F.col("_before") == 0, F.lit("added")).when(F.col("_after") == 0, F.lit("removed"))
+              .otherwise(F.lit("changed")))
+    return customers.where("_differs").select(
+        "customer_id", change.alias("change_type"), "profile_changed",
+        *[f"{m}_{side}" for m in metrics for side in ("before", "after")])
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    Orders without a customer or a date are left out.  They are summed per
+    customer and month first, so later steps see at most one row for each.
+    """
+    monthly = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+               .groupBy("customer_id", F.trunc("order_date", "month").alias("_month"))
+               .agg(F.sum("amount").alias("_amount")))
+    first = monthly.groupBy("customer_id").agg(F.min("_month").alias("cohort_month"))
+    months = ((F.year("_month") - F.year("cohort_month")) * 12
+              + F.month("_month") - F.month("cohort_month")).cast("int")
+    cells = (monthly.join(first, "customer_id")
+             .groupBy("cohort_month", months.alias("months_since"))
+             .agg(F.count(F.lit(1)).alias("active_customers"),
+                  F.sum("_amount").cast("decimal(28,2)").alias("total_amount")))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        W.partitionBy("cohort_month"))
+    return cells.select("cohort_month", "months_since", size.alias("cohort_size"),
+                        "active_customers", "total_amount")
+
+
 def dim_customers_history(history: DataFrame) -> DataFrame:
     """Each version with its bounds, a far-future end when open, and a current flag."""
     return history.select(

@@ -130,7 +130,7 @@ class HistoryStore:
         rows.write.mode("errorifexists").partitionBy(STATE).parquet(staged)
         if self.store.path_exists(f"{staged}/{STATE}=conflict"):
             sample = self.store.spark.read.parquet(f"{staged}/{STATE}=conflict").first()
-            raise H.HistoryError(f"extract holds different rows for {self.key}={sample[self.key]}")
+            raise H.ConflictingRows(f"extract holds different rows for {self.key}={sample[self.key]}")
         self.store.rename(staged, f"{path}/v{seq:08d}-{tag}")
 
     def initialize(self, history: DataFrame) -> None:
