@@ -61,11 +61,6 @@ def _cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((x * y).sum(axis=1) / (np.sqrt((x * x).sum(axis=1)) * np.sqrt((y * y).sum(axis=1))))
 
 
-@F.pandas_udf(T.FloatType())
-def _nearness(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series((_matrix(a) * _matrix(b)).sum(axis=1))
-
-
 def distinct_vectors(vectors: DataFrame, id_column: str, vector_column: str, ids_each: int) -> DataFrame:
     """``node`` (smallest id), ``vector``, ``members`` (the ``ids_each`` smallest ids) for each distinct vector.
 
@@ -161,45 +156,92 @@ def build_graph(nodes: DataFrame, s: Settings, scratch: Scratch) -> DataFrame:
     return graph
 
 
+def _measure_edges(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each followed node, those of its neighbours that are nearer to the query than ``worst``."""
+    for batch in rows:
+        out = []
+        for own, worst, ids, codes in zip(batch["code"], batch["worst"], batch["ids"], batch["codes"], strict=True):
+            near = _matrix(codes) @ _matrix(pd.Series([own]))[0]
+            better = near > worst
+            out.append((np.asarray(ids)[better], near[better]))
+        yield pd.DataFrame({"query": batch["query"], "ids": [x for x, _ in out], "near": [x for _, x in out]})
+
+
+def _merge_found(breadth: int):
+    """Adds what a step found to the list of each query and keeps its ``breadth`` nearest."""
+
+    def merge(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            lists = []
+            for row in batch.itertuples(index=False):
+                # what is listed already comes first, so that it stays marked as followed
+                more = row.more is not None
+                ids = np.concatenate([row.ids, *(x["ids"] for x in row.more)] if more else [row.ids]).astype(np.int64)
+                near = np.concatenate([row.near, *(x["near"] for x in row.more)] if more else [row.near]) \
+                    .astype(np.float32)
+                followed = np.zeros(len(ids), bool)
+                followed[:len(row.ids)] = row.followed
+                ids, first = np.unique(ids, return_index=True)
+                best = np.lexsort((ids, -near[first]))[:breadth]
+                lists.append((ids[best], near[first][best], followed[first][best]))
+            ids, near, followed = zip(*lists, strict=True) if lists else ((), (), ())
+            yield pd.DataFrame({"query": batch["query"], "code": batch["code"], "ids": ids, "near": near,
+                                "followed": followed})
+
+    return merge
+
+
 def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, s: Settings, scratch: Scratch) -> DataFrame:
     """``query`` and ``node`` for the nearest nodes that a walk finds for each of ``queries`` (``query``, ``code``).
 
     The walk starts at the nearest of ``s.entries`` nodes and at the query's own node,
     if it has one.  Each step follows the edges of the nearest nodes not yet followed.
+    A query is one row that lists at most ``s.breadth`` nodes, nearest first.
     """
     entries = nodes.orderBy(F.xxhash64("node"), "node").limit(s.entries).toPandas()
     ids, rows = entries["node"].to_numpy(np.int64), _matrix(entries["code"]) if len(entries) else None
 
-    @F.pandas_udf("array<long>")
-    def nearest_entries(codes: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids array<long>, near array<float>")
+    def nearest_entries(own: pd.Series, codes: pd.Series) -> pd.DataFrame:
         near = _matrix(codes) @ rows.T
-        return pd.Series(list(ids[np.argsort(-near, axis=1)[:, :s.widened]]), dtype=object)
+        best = np.argsort(-near, axis=1, kind="stable")[:, :s.widened]
+        lists = []
+        for query, b, n in zip(own, best, near, strict=True):
+            others = b[ids[b] != query]
+            lists.append((np.append(query, ids[others]), np.append(np.float32(1), n[others])))
+        return pd.DataFrame(lists, columns=["ids", "near"])
 
     edges = graph.select("a", "b").union(graph.select("b", "a")).distinct()
     place = F.row_number().over(W.partitionBy("a").orderBy(F.xxhash64("a", "b")))
     edges = edges.withColumn("_place", place).filter(F.col("_place") <= 4 * s.neighbours)
     edges = scratch.store("edges", edges.select(F.col("a").alias("node"), "b")
-                          .join(nodes.select(F.col("node").alias("b"), "code"), "b"))
-    start = queries.withColumn("node", F.explode(F.array_union(nearest_entries("code"), F.array("query")))) \
-        .select("query", "node", F.col("code").alias("_own")).join(nodes, "node") \
-        .select("query", "node", _nearness("code", "_own").alias("near"), F.lit(False).alias("followed"))
-    best = W.partitionBy("query").orderBy(F.desc("near"), "node")
-    seen = scratch.store("seen0", start)
+                          .join(nodes.select(F.col("node").alias("b"), "code"), "b")
+                          .groupBy("node").agg(F.collect_list(F.struct("b", "code")).alias("_e"))
+                          .select("node", F.col("_e.b").alias("ids"), F.col("_e.code").alias("codes")))
+    state = "query long, code binary, ids array<long>, near array<float>, followed array<boolean>"
+    seen = scratch.store("seen0", queries.withColumn("_s", nearest_entries("query", "code"))
+                         .select("query", "code", "_s.ids", "_s.near",
+                                 F.transform("_s.ids", lambda _: F.lit(False)).alias("followed")))
     for step in range(1, s.steps + 1):
-        turn = F.row_number().over(W.partitionBy("query", "followed").orderBy(F.desc("near"), "node"))
-        marked = seen.withColumn("_now", ~F.col("followed") & (turn <= s.widened))
-        reached = marked.filter("_now").select("query", "node").join(edges, "node") \
-            .select("query", F.col("b").alias("node"), "code").dropDuplicates(["query", "node"]) \
-            .join(seen.select("query", "node"), ["query", "node"], "left_anti") \
-            .join(queries.select("query", F.col("code").alias("_own")), "query") \
-            .select("query", "node", _nearness("code", "_own").alias("near"), F.lit(False).alias("followed"))
-        seen = scratch.store(f"seen{step}", marked.select(
-            "query", "node", "near", (F.col("followed") | F.col("_now")).alias("followed")).union(reached)
-            .withColumn("_place", F.row_number().over(best)).filter(F.col("_place") <= s.breadth).drop("_place"))
+        # lists are sorted from the first step on, so that the first open places are the nearest
+        turn = F.slice(F.filter(F.transform("followed", lambda f, i: F.when(~f, i)), lambda i: i.isNotNull()),
+                       1, s.widened)
+        marked = seen.withColumn("_turn", turn)
+        worst = F.when(F.size("near") >= s.breadth, F.array_min("near")).otherwise(-2.0).cast("float")
+        found = marked.select("query", "code", worst.alias("worst"), F.explode("_turn").alias("_i"), "ids") \
+            .select("query", "code", "worst", F.get("ids", "_i").alias("node")).join(edges, "node") \
+            .select("query", "code", "worst", "ids", "codes") \
+            .mapInPandas(_measure_edges, "query long, ids array<long>, near array<float>") \
+            .filter(F.size("ids") > 0).groupBy("query") \
+            .agg(F.collect_list(F.struct("ids", "near")).alias("more"))
+        merged = marked.withColumn("followed", F.transform(
+            "followed", lambda f, i: f | (i <= F.coalesce(F.array_max("_turn"), F.lit(-1))))) \
+            .drop("_turn").join(found, "query", "left")
+        seen = scratch.store(f"seen{step}", merged.mapInPandas(_merge_found(s.breadth), state))
         scratch.drop(f"seen{step - 1}")
-        if seen.filter("not followed").isEmpty():
+        if seen.filter(F.exists("followed", lambda f: ~f)).isEmpty():
             break
-    return seen.select("query", "node")
+    return seen.select("query", F.explode("ids").alias("node"))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
