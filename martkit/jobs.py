@@ -364,11 +364,15 @@ def replace_order_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The customer source after the winning point updates, stored as a new version."""
+    """The customer source after the winning point updates, stored as a new version.
+
+    Updates that set no value are stored beside it, with the reason, as ``invalid_customer_updates``.
+    """
     store = _work_store(spark, "update_customers")
     customers = read_source(spark, root, "raw_customers")
-    updated = I.apply_updates(customers, read_source(spark, root, "customer_updates"))
-    return store.replace("raw_customers", updated)
+    updates = read_source(spark, root, "customer_updates")
+    store.write("invalid_customer_updates", I.invalid_updates(customers, updates))
+    return store.replace("raw_customers", I.apply_updates(customers, updates))
 
 
 def invalid_customer_updates(spark: SparkSession, root: str) -> DataFrame:

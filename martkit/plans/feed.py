@@ -65,12 +65,6 @@ def valid_payloads(payloads: DataFrame) -> DataFrame:
     return payload_fields(payloads).where(F.col("valid"))
 
 
-def quarantine(payloads: DataFrame) -> DataFrame:
-    """Payloads that fail validation, with the first reason."""
-    return (payload_fields(payloads).where(~F.col("valid"))
-            .select("payload_id", "received_at", "source", "reason"))
-
-
 def flatten_history(payloads: DataFrame) -> DataFrame:
     """One row per element of the status history of each valid payload."""
     valid = valid_payloads(payloads)

@@ -6,6 +6,7 @@ import pytest
 from helpers import D, TS, frame
 from pyspark.sql import functions as F
 
+from martkit import jobs
 from martkit.functions import json as J
 from martkit.functions.lines import csv_fields
 from martkit.operators import history as H
@@ -76,3 +77,19 @@ def test_quoting_and_text_behind_json(spark):
     flags = [r.o for r in spark.createDataFrame([(x,) for x in bodies], "x string").coalesce(1)
              .select(J.is_object(F.col("x")).alias("o")).collect()]
     assert flags == [True, False, True, False, False, False, False]
+
+
+def test_whole_numbers_in_any_json_notation(spark):
+    bodies = ["5", "5.0", "1e3", "6.5", '"5"', "true", "1e30", "-2.00", "9007199254740993"]
+    rows = spark.createDataFrame([(f'{{"id": {b}}}',) for b in bodies], "body string")
+    got = rows.select(J.get_integer(J.parse(F.col("body")), "$.id")).collect()
+    assert [r[0] for r in got] == [5, 5, 1000, None, None, None, None, -2, 9007199254740993]
+
+
+def test_updating_customers_stores_what_was_invalid(spark, data_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "_work_store", lambda session, _: TableStore(session, str(tmp_path)))
+    root = str(data_dir / "sf0.001")
+    jobs.update_customers(spark, root)
+    stored = TableStore(spark, str(tmp_path)).read("invalid_customer_updates")
+    expected = jobs.invalid_customer_updates(spark, root)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect())) != []
