@@ -94,7 +94,8 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = 5000) -> Profi
     """
     labelled = labelled.select("lang", "text").dropna()
     share = labelled.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("_share"))
-    sample = labelled.join(share, "lang") \
+    # One row for each language, far less than the profiles that are returned.
+    sample = labelled.join(F.broadcast(share), "lang") \
         .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("_share") * 1_000_000)
     counts = sample.select("lang", "text").mapInPandas(_count_batches, "lang string, sequence long, n long") \
         .groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
