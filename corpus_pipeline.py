@@ -47,8 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes as many words as there are, divided among the sources by weight; some texts come twice."""
-    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_repeats=2)
+    """Takes about as many words as there are, divided among the sources by weight, in whole texts; some come twice."""
+    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_repeats=2, whole_documents=True)
     return mixing.taken_texts(mixed).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -6,7 +6,8 @@ seat with the quotient ``v / (2j - 1)``, and the highest quotients win.  Blocks
 go to the sources first, then each source's blocks to its shards, so that every
 shard of every source has a whole number of blocks to deliver.  A shard lines up
 its documents in a seeded order and delivers its blocks from the front, going
-through its documents again when its quota exceeds them.
+through its documents again when its quota exceeds them.  Texts to train on are
+taken whole: the document at the end of a quota is rounded up or down.
 """
 
 from __future__ import annotations
@@ -73,26 +74,34 @@ def cycling_weights(sources: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5, max_repeats: int = 2,
-                block_words: int = 8, shards: int = 4096, seed: int = 0) -> DataFrame:
+                block_words: int = 8, shard_documents: int = 256, seed: int = 0,
+                whole_documents: bool = False) -> DataFrame:
     """``documents`` with what a weighted mix takes of each.
 
     Needs ``doc_id``, ``source`` and ``text``.  Adds ``size`` (words), ``source_size``,
     ``target`` (words, both of its source) and ``taken`` (words, repeats counted, at
     most ``max_repeats`` times ``size``); columns of these names are replaced.
 
+    The quota of a shard ends within a document.  That document counts with its words
+    up to there or, with ``whole_documents``, in full if at least half of it is due
+    and else not at all, so that every ``taken`` is a multiple of ``size``.
+
     A null source is a source of its own, the last.  A null or empty text has size 0
     and nothing taken of it.  Repeated rows count as separate documents.  An empty
     table gives an empty table.  Results depend on ids, sizes and ``seed`` only.
 
-    A source, however large, is spread over ``shards`` shards; raise the number when
-    a shard's share of the documents gets too large to sort in one task.
+    A source has a shard for every ``shard_documents`` of its documents, so that few
+    documents lie at the end of a quota, and a shard stays small enough to sort in one
+    task however large the source is.
     """
     kept = [c for c in documents.columns if c not in ("size", "source_size", "target", "taken")]
-    sized = documents.select(
-        *[f"`{c}`" for c in kept], word_count(F.col("text")).alias("size"),
-        # null sorts last, behind every name
-        F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), "source")).alias("_source"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).alias("_shard"))
+    # null sorts last, behind every name
+    source = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), "source")).alias("_source")
+    shards = documents.groupBy(source).agg(F.ceil(F.count("*") / shard_documents).alias("_shards"))
+    # One small row for each source.
+    sized = documents.select(*[f"`{c}`" for c in kept], word_count(F.col("text")).alias("size"), source) \
+        .join(F.broadcast(shards), "_source") \
+        .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "_shards")).drop("_shards")
     parts = sized.groupBy("_source", "_shard").agg(F.sum("size").alias("_words"))
     sources = source_targets(cycling_weights(
         parts.groupBy("_source").agg(F.sum("_words").alias("source_size")), weights), share, max_repeats)
@@ -110,7 +119,10 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
     rounds = F.when(F.col("_words") > 0, F.floor(due / F.col("_words"))).otherwise(0)
     rest = due - rounds * F.col("_words")
     start = F.sum("size").over(line_up) - F.col("size")
-    taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
+    last = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
+    if whole_documents:
+        last = F.when(2 * last >= F.col("size"), F.col("size")).otherwise(0)
+    taken = rounds * F.col("size") + last
     return sized.join(quotas.select("_source", "_shard", "_words", "quota", "source_size", "target"),
                       ["_source", "_shard"]) \
         .select(*[f"`{c}`" for c in kept], "size", "source_size", "target", taken.cast("long").alias("taken"))

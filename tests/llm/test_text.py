@@ -102,6 +102,26 @@ def test_mix_nears_its_targets(spark):
     assert words == {r.doc_id: r.taken for r in rows if r.taken}
 
 
+def test_training_texts_are_taken_whole(spark):
+    rows = [(i, f"s{i % 3}", " ".join([f"d{i}"] * (i % 37 * 5 + 1)), "en", 0) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, lang string, n_chars long")
+    texts = {r[0]: r[2] for r in rows}
+    found = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert all(r.text == texts[r.doc_id] for r in found)
+    assert max(Counter(r.doc_id for r in found).values()) == 2
+    words = Counter()
+    for r in found:
+        words[r.source] += len(r.text.split())
+    whole = sum(len(t.split()) for t in texts.values())
+    assert [words[f"s{i}"] / whole for i in range(3)] == pytest.approx([5 / 8, 2 / 8, 1 / 8], rel=0.03)
+
+
+def test_few_documents_lie_at_the_end_of_a_quota(spark):
+    rows = [(i, f"s{i % 3}", "w " * (i % 37 * 5 + 1)) for i in range(900)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), [5, 2, 1], 1.0)
+    assert found.filter("taken % size > 0").count() <= 6
+
+
 def test_rules_count_like_a_plain_reading(spark):
     rng = random.Random(4)
     texts = ["\n".join(" ".join(rng.choices(["a", "bb", "c#", "d|", "e f", "g."], k=rng.randrange(9)))
