@@ -6,6 +6,10 @@ lists take in what is nearer than before.  The first lists come from a few rando
 orderings that put similar vectors side by side.  A search starts at some vectors and
 walks along the graph to whatever is nearest, until nothing nearer is in reach.
 
+How wide a search must be depends on the number of vectors and on their structure.  So
+some queries are also compared with every vector, and while the searches miss too many
+of their nearest, all searches go on with twice the breadth.
+
 The graph is built on vectors of one byte for each component; results are measured on
 the original vectors in double precision.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -30,15 +35,20 @@ _SIDE_BY_SIDE = 256
 
 @dataclass(frozen=True)
 class Settings:
-    """How much the graph and the searches look at."""
+    """How much the graph and the searches look at.
+
+    The graph is improved until a round renews less than ``settled`` of its edges.
+    Searches list ``breadth`` nodes at first, and more until ``checked`` queries find
+    ``recall`` of their nearest.
+    """
 
     neighbours: int = 24
     orderings: int = 4
-    rounds: int = 4
+    settled: float = 0.05
     breadth: int = 400
-    widened: int = 80
-    steps: int = 8
     entries: int = 512
+    recall: float = 0.95
+    checked: int = 400
 
 
 def _matrix(codes: pd.Series) -> np.ndarray:
@@ -134,7 +144,7 @@ def _compare_lists(lists: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def build_graph(nodes: DataFrame, s: Settings, scratch: Scratch) -> DataFrame:
     """Edges (``a``, ``b``, ``near``, ``new``) from each of ``nodes`` (``node``, ``code``) to near ones."""
     graph = scratch.store("graph0", _nearest(_first_lists(nodes, s), s.neighbours))
-    for step in range(1, s.rounds + 1):
+    for step in count(1):
         worst = graph.groupBy("a").agg(F.min("near").alias("worst"), F.count("*").alias("_n")) \
             .select(F.col("a").alias("member"), F.when(F.col("_n") >= s.neighbours, F.col("worst")).otherwise(-2.0)
                     .cast("float").alias("worst"))
@@ -153,7 +163,8 @@ def build_graph(nodes: DataFrame, s: Settings, scratch: Scratch) -> DataFrame:
         graph = scratch.store(f"graph{step}", _nearest(
             graph.withColumn("new", F.lit(False)).union(found), s.neighbours))
         scratch.drop(f"graph{step - 1}")
-    return graph
+        if (graph.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0) < s.settled:
+            return graph
 
 
 def _measure_edges(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,20 +202,54 @@ def _merge_found(breadth: int):
     return merge
 
 
-def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, s: Settings, scratch: Scratch) -> DataFrame:
+def _nearest_of_some(queries: DataFrame, nodes: DataFrame, k: int, s: Settings) -> DataFrame:
+    """``query``, ``n`` and ``least`` for ``s.checked`` queries: how near the ``n`` (at most ``k``) nearest others are.
+
+    Compares each of these queries with every node.
+    """
+    some = queries.orderBy(F.xxhash64("query"), "query").limit(s.checked).toPandas()
+    ids, rows = some["query"].to_numpy(np.int64), _matrix(some["code"]) if len(some) else None
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            others = batch["node"].to_numpy()
+            near = np.where(ids[:, None] == others, np.float32(-2), rows @ _matrix(batch["code"]).T)
+            best = -np.partition(-near, min(k, len(others)) - 1, axis=1)[:, :k]
+            found = pd.DataFrame({"query": np.repeat(ids, best.shape[1]), "near": best.ravel()})
+            yield found[found["near"] > -2]
+
+    found = nodes.mapInPandas(compare, "query long, near float") if len(some) else \
+        nodes.select(F.col("node").alias("query"), F.lit(0.0).cast("float").alias("near")).limit(0)
+    place = F.row_number().over(W.partitionBy("query").orderBy(F.desc("near")))
+    return found.withColumn("_place", place).filter(F.col("_place") <= k) \
+        .groupBy("query").agg(F.count("*").alias("n"), F.min("near").alias("least"))
+
+
+def _recall(seen: DataFrame, nearest: DataFrame) -> float:
+    """The share of the ``nearest`` that the lists of their queries hold; equally near nodes count alike."""
+    # a query lists itself too; products of the same vectors may differ in the last digits
+    hits = F.size(F.filter("near", lambda x: x >= F.col("least") - 1e-5)) - 1
+    return seen.join(F.broadcast(nearest), "query").agg(F.sum(F.least(hits, "n")) / F.sum("n")).first()[0] or 0.0
+
+
+def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, k: int, s: Settings,
+                 scratch: Scratch) -> DataFrame:
     """``query`` and ``node`` for the nearest nodes that a walk finds for each of ``queries`` (``query``, ``code``).
 
     The walk starts at the nearest of ``s.entries`` nodes and at the query's own node,
-    if it has one.  Each step follows the edges of the nearest nodes not yet followed.
-    A query is one row that lists at most ``s.breadth`` nodes, nearest first.
+    if it has one.  Each step follows the edges of the nearest nodes not yet followed,
+    until all listed nodes are.  A query is one row that lists its nearest nodes, nearest
+    first: ``s.breadth`` of them, and twice as many each time that too few of the ``k``
+    nearest are found.
     """
+    breadth = s.breadth
     entries = nodes.orderBy(F.xxhash64("node"), "node").limit(s.entries).toPandas()
     ids, rows = entries["node"].to_numpy(np.int64), _matrix(entries["code"]) if len(entries) else None
 
     @F.pandas_udf("ids array<long>, near array<float>")
     def nearest_entries(own: pd.Series, codes: pd.Series) -> pd.DataFrame:
         near = _matrix(codes) @ rows.T
-        best = np.argsort(-near, axis=1, kind="stable")[:, :s.widened]
+        best = np.argsort(-near, axis=1, kind="stable")[:, :max(1, s.breadth // 5)]
         lists = []
         for query, b, n in zip(own, best, near, strict=True):
             others = b[ids[b] != query]
@@ -222,12 +267,14 @@ def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, s: Sett
     seen = scratch.store("seen0", queries.withColumn("_s", nearest_entries("query", "code"))
                          .select("query", "code", "_s.ids", "_s.near",
                                  F.transform("_s.ids", lambda _: F.lit(False)).alias("followed")))
-    for step in range(1, s.steps + 1):
+    size = nodes.count()
+    nearest = scratch.store("nearest", _nearest_of_some(queries, nodes, k, s))
+    for step in count(1):
         # lists are sorted from the first step on, so that the first open places are the nearest
         turn = F.slice(F.filter(F.transform("followed", lambda f, i: F.when(~f, i)), lambda i: i.isNotNull()),
-                       1, s.widened)
+                       1, max(1, breadth // 5))
         marked = seen.withColumn("_turn", turn)
-        worst = F.when(F.size("near") >= s.breadth, F.array_min("near")).otherwise(-2.0).cast("float")
+        worst = F.when(F.size("near") >= breadth, F.array_min("near")).otherwise(-2.0).cast("float")
         found = marked.select("query", "code", worst.alias("worst"), F.explode("_turn").alias("_i"), "ids") \
             .select("query", "code", "worst", F.get("ids", "_i").alias("node")).join(edges, "node") \
             .select("query", "code", "worst", "ids", "codes") \
@@ -237,11 +284,14 @@ def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, s: Sett
         merged = marked.withColumn("followed", F.transform(
             "followed", lambda f, i: f | (i <= F.coalesce(F.array_max("_turn"), F.lit(-1))))) \
             .drop("_turn").join(found, "query", "left")
-        seen = scratch.store(f"seen{step}", merged.mapInPandas(_merge_found(s.breadth), state))
+        seen = scratch.store(f"seen{step}", merged.mapInPandas(_merge_found(breadth), state))
         scratch.drop(f"seen{step - 1}")
         if seen.filter(F.exists("followed", lambda f: ~f)).isEmpty():
-            break
-    return seen.select("query", F.explode("ids").alias("node"))
+            if breadth >= size or _recall(seen, nearest) >= s.recall:
+                return seen.select("query", F.explode("ids").alias("node"))
+            breadth *= 2
+            # what the shorter lists had no room for is found again from the nodes that they hold
+            seen = seen.withColumn("followed", F.transform("followed", lambda _: F.lit(False)))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
@@ -262,7 +312,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_colu
                           .join(exact.select("vector", F.col("node").alias("query")), "vector"))
     queries = scratch.store("queries", asked.select("query").distinct()
                             .join(nodes.withColumnRenamed("node", "query"), "query"))
-    found = search_graph(queries, nodes, graph, settings, scratch)
+    found = search_graph(queries, nodes, graph, k, settings, scratch)
     scored = found.join(exact, "node").join(exact.select(F.col("node").alias("query"), F.col("vector").alias("_own")),
                                             "query") \
         .select("query", _cosine("vector", "_own").alias("score"), F.explode("members").alias("vec_id"))

@@ -43,6 +43,18 @@ def test_nearest_neighbours_reach_the_exact_ones(spark):
     assert [r.vec_id for r in sorted(found) if r.query_id == 100] == [101, 102, 103, 104, 105]
 
 
+def test_searches_widen_until_they_find_the_nearest(spark):
+    rows = np.random.default_rng(1).standard_normal((3000, 32))
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    narrow = neighbours.Settings(neighbours=6, breadth=10, entries=20)
+    found = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 30 == 0, settings=narrow).collect()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit[::30] @ unit.T
+    near[np.arange(100), np.arange(0, 3000, 30)] = -2
+    exact = {(30 * q, int(i)) for q, best in enumerate(np.argsort(-near, axis=1)[:, :5]) for i in best}
+    assert len(exact & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(exact)
+
+
 def test_words_encode_as_whole_texts_do():
     from tokenizers import Tokenizer
 
