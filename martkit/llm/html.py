@@ -2,7 +2,8 @@
 
 A page is a row of words and tags.  Words score above zero and tags below; one pass
 finds the contiguous stretch with the largest sum, which is where the running text
-is.  How much a tag costs, and what words are worth inside which element, is learned
+is.  The main text is all of the element that holds this stretch, so that headings,
+lists and tables around the running text belong to it.  How much a tag costs, and what words are worth inside which element, is learned
 from pages that mark their main text themselves with an article or main element.
 """
 
@@ -34,6 +35,10 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Blocks that are parts of a text and don't hold a whole one.
+TEXT_BLOCKS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd table caption colgroup thead tbody tfoot tr td th pre blockquote "
+    "figure figcaption address details summary center".split())
 #: Elements by which a page marks its own main text.
 MARKED = frozenset(("article", "main"))
 
@@ -46,12 +51,14 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden
 
 @dataclass(frozen=True)
 class Item:
-    """A tag, or a run of text with the element around it."""
+    """A tag, or a run of text with the element around it.  Elements are numbered in order."""
 
     name: str
     text: str | None = None
     furniture: bool = False
     marked: bool = False
+    element: int = 0
+    parent: int = -1
 
 
 def _is_furniture(name: str, attributes: str) -> bool:
@@ -62,8 +69,8 @@ def _is_furniture(name: str, attributes: str) -> bool:
 
 def read_page(html: str) -> Iterator[Item]:
     """The tags and texts of a page in order.  Closing tags close what was left open inside."""
-    stack: list[tuple[str, bool, bool]] = [("body", False, False)]
-    done = 0
+    stack: list[tuple[str, bool, bool, int, int]] = [("body", False, False, 0, -1)]
+    done = elements = 0
     for match in _TOKEN.finditer(html):
         if match.start() > done:
             yield Item(stack[-1][0], html[done:match.start()], *stack[-1][1:])
@@ -77,11 +84,12 @@ def read_page(html: str) -> Iterator[Item]:
             if at:
                 del stack[at:]
             continue
-        _, furniture, marked = stack[-1]
+        _, furniture, marked, parent, _ = stack[-1]
+        elements += 1
         furniture, marked = furniture or _is_furniture(name, match[4]), marked or name in MARKED
-        yield Item(name, None, furniture, marked)
+        yield Item(name, None, furniture, marked, elements, parent)
         if name not in VOID and not match[4].endswith("/"):
-            stack.append((name, furniture, marked))
+            stack.append((name, furniture, marked, elements, parent))
     if done < len(html):
         yield Item(stack[-1][0], html[done:], *stack[-1][1:])
 
@@ -94,13 +102,45 @@ class Weights:
     tags: dict[str, float] = field(default_factory=dict)
 
     def score(self, item: Item) -> float:
+        if item.furniture:  # left out anyway, so it doesn't part what is around it
+            return 0.0
         if item.text is None:
             return self.tags.get(item.name, -1.0) if item.name not in INLINE else 0.0
-        return len(item.text.split()) * (-1.0 if item.furniture else self.words.get(item.name, 1.0))
+        return len(item.text.split()) * self.words.get(item.name, 1.0)
+
+
+def _whole_element(items: list[Item], first: Item, last: Item) -> Iterator[Item]:
+    """The items of the element that holds the text from ``first`` to ``last``.
+
+    That is the outermost element that marks main text, if they are in one, or else the
+    nearest common one that isn't just a part of a text.
+    """
+    around = {0: ("body", False, -1)}
+    for item in items:
+        if item.text is None:
+            around.setdefault(item.element, (item.name, item.marked, item.parent))
+    above, at = set(), first.element
+    while at >= 0:
+        above.add(at)
+        at = around[at][2]
+    at = last.element
+    while at not in above or at and (around[at][0] in TEXT_BLOCKS or around[at][0] in INLINE):
+        at = around[at][2]
+    while around[at][1]:
+        outer = around[at][2]
+        if not around[outer][1]:
+            break
+        at = outer
+    inside = {at}
+    for item in items:
+        if item.parent in inside:
+            inside.add(item.element)
+        if item.element in inside:
+            yield item
 
 
 def main_text(html: str | None, weights: Weights) -> str:
-    """The blocks of the best stretch, joined by two line feeds; empty if there is none.
+    """The blocks of the element with the best stretch, joined by two line feeds; empty if there is none.
 
     Character references are decoded, and white space within a block is one space.
     """
@@ -114,7 +154,7 @@ def main_text(html: str | None, weights: Weights) -> str:
         elif total > best:
             best, stretch = total, (begin, i + 1)
     blocks, block = [], []
-    for item in items[slice(*stretch)]:
+    for item in _whole_element(items, items[stretch[0]], items[stretch[1] - 1]) if best else ():
         if item.text is not None:
             if not item.furniture:
                 block.append(item.text)

@@ -22,6 +22,16 @@ def test_main_text_without_furniture(spark):
     assert found == {1: "A & B\n\nFirst line goes on\n\nSecond bold one", 2: "", 3: "", 4: "just words"}
 
 
+def test_nothing_of_an_article_is_lost_around_furniture_and_lists():
+    weights = html.Weights(tags={"article": -3.0})
+    intro, advert = "<h1>Title</h1><p>Some words before it.</p>", f"<div class='ad'>{'buy ' * 50}</div>"
+    end = "<ul><li>one</li><li>two</li></ul><table><tr><td>a</td><td>b</td></tr></table>"
+    text = ["Title", "Some words before it.", ("word " * 60).strip(), "one", "two", "a", "b"]
+    for name in ("article", "div"):
+        page = f"<div><a>Start</a></div><{name}>{intro}{advert}<p>{'word ' * 60}</p>{end}</{name}><div><a>More</a></div>"
+        assert html.main_text(page, weights).split("\n\n") == text
+
+
 def test_nearest_neighbours_reach_the_exact_ones(spark):
     rng = np.random.default_rng(0)
     rows = rng.standard_normal((10, 16)).repeat(60, axis=0) + rng.standard_normal((600, 16)) * 0.5
