@@ -88,16 +88,18 @@ def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_profiles(labelled: DataFrame, texts_per_language: int = 5000) -> Profiles:
     """Profiles from ``labelled`` (``text``, ``lang``), whole texts.
 
-    Rows without a text or a language are left out.  About ``texts_per_language``
-    texts of each language are read, chosen by a hash of the text; all, if there are
-    fewer.  The result holds ``PROFILE_SIZE`` sequences for each language.
+    Rows without a text or a language are left out, and copies of a text count once.
+    About ``texts_per_language`` different texts of each language are read, chosen by a
+    hash of the text; all, if there are fewer.  The result holds ``PROFILE_SIZE`` sequences for each language.
     """
     labelled = labelled.select("lang", "text").dropna()
-    share = labelled.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("_share"))
+    share = labelled.groupBy("lang").agg(
+        (F.lit(texts_per_language) / F.count_distinct(F.xxhash64("text"))).alias("_share"))
     # One row for each language, far less than the profiles that are returned.
     sample = labelled.join(F.broadcast(share), "lang") \
-        .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("_share") * 1_000_000)
-    counts = sample.select("lang", "text").mapInPandas(_count_batches, "lang string, sequence long, n long") \
+        .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("_share") * 1_000_000) \
+        .select("lang", "text").distinct()
+    counts = sample.mapInPandas(_count_batches, "lang string, sequence long, n long") \
         .groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
     order = W.partitionBy("lang").orderBy(F.desc("n"), "sequence")
     rows = counts.withColumn("place", F.row_number().over(order) - 1).filter(F.col("place") < PROFILE_SIZE) \

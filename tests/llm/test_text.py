@@ -77,6 +77,13 @@ def test_languages_are_told_apart(spark):
     assert empty.identify("ipsa") == ("und", 0.0)
 
 
+def test_copies_of_a_text_do_not_crowd_out_a_language(spark):
+    # one text of each language, in many copies
+    rows = [(f"{word} {word}o", word) for word in ("lorum", "kryx", "dola", "wyzt", "gruk") for _ in range(40)]
+    profiles = language.learn_profiles(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=2)
+    assert profiles.languages == ("dola", "gruk", "kryx", "lorum", "wyzt")
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     rng = random.Random(7)
     votes = {f"p{i}": rng.choice([0.0, 1.0, 5.0, 33.3, 900.0]) * rng.random() for i in range(30)}
