@@ -2,10 +2,11 @@
 
 The corpus is one long sequence of lines.  Its suffixes are sorted by prefix
 doubling: ranked by their first line, then by their first two, four and so on, the
-rank of a longer prefix coming from the ranks of its two halves.  Suffixes that
-share a prefix stand together in that order, as an interval of the suffix array,
-and such an interval is a run of lines that repeats.  All copies of a run but the
-earliest are deleted.
+rank of a longer prefix coming from the ranks of its two halves.  No full suffix
+array is made, nor common prefix lengths of its neighbours: every repeated run is
+covered by spans that just reach the least length, and equal ranks tell which spans
+are equal.  That finds the same lines without comparing runs to their full length.
+All copies of a run but the earliest are deleted.
 
 Only as many lines are compared as a run needs to reach the least length, so few
 doublings are made, and only of lines that occur more than once.
