@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import html, language, lines, mixing, neighbours, packing, quality, rules, sharding, simhash
+from martkit.llm import (
+    divergence, html, language, lines, mixing, neighbours, packing, pieces, quality, rules, sharding, simhash,
+)
 from martkit.llm.common import ship_package, table
 
 #: Weights of the sources in the mix, in code point order of their names, over and over.
@@ -99,3 +101,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     return sharding.assign_shards(table(spark, folder, "documents").select("doc_id", "source"), ["doc_id"], SHARDS)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each language's sources differs, and the words that mark each source."""
+    ship_package(spark)
+    return divergence.compare_sources(table(spark, folder, "documents").select("lang", "source", "text"))
+
+
+def piece_checksums(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Checksums of every document's sentence pieces and of the text that they stand for."""
+    ship_package(spark)
+    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = table(spark, folder, "documents").select("doc_id", pieces.piece_ids(F.col("text"), file).alias("ids"))
+    return encoded.select("doc_id", "ids", pieces.piece_text(F.col("ids"), file).alias("decoded")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
