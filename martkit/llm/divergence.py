@@ -1,9 +1,10 @@
 """How the word use of sources differs within each language.
 
-Words are counted by fixed-width digests: only those travel between tasks.  The words
-themselves stay in a stored table of partial counts and are read again for frequent digests
-alone.  There the smallest and the largest word of a digest tell whether two words share it;
-such digests are split by word.  The text comes back just for the words that are reported.
+Words are counted by fixed-width digests, and only those travel between tasks.  A first
+reading finds the digests that are in enough documents.  A second one counts just these by
+source and keeps their words in a stored table.  There the smallest and the largest word of
+a digest tell whether several words share it; such digests are split by word.  The text
+comes back only for the words that are reported.
 """
 
 from __future__ import annotations
@@ -15,43 +16,100 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from martkit.llm.common import Scratch
 
 #: Letters A to Z become lower case; other ASCII characters separate words.
 _WORD_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 #: Different words that a task counts before it passes them on.
-_COUNTED_WORDS = 300_000
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each word by ``lang`` and ``source``, in part; every group also gets a null word."""
-    counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-
-    def passed_on() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (occurrences, documents) in counts.items():
-            words = [None, *occurrences]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(words)), pa.array([source] * len(words)),
-                pa.array(words, pa.binary()).cast(pa.string()), pa.array([0, *occurrences.values()], pa.int64()),
-                pa.array([0, *map(documents.__getitem__, occurrences)], pa.int64())],
-                ["lang", "source", "term", "occurrences", "documents"])
-        counts.clear()
-
-    held = 0
-    for batch in batches:
-        texts = batch.column(2).cast(pa.binary())
-        for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts, strict=True):
-            occurrences, documents = counts.setdefault((lang, source), (Counter(), Counter()))
-            words = text.as_py().translate(_WORD_BYTES).split()
-            held -= len(occurrences)
-            occurrences.update(words)
-            documents.update(set(words))
-            held += len(occurrences)
-            if held > _COUNTED_WORDS:
-                yield from passed_on()
-                held = 0
-    yield from passed_on()
+_COUNTED_WORDS = 400_000
+#: Bits, as a power of two, that mark frequent digests for the second reading: 8 MB at any size of the input.
+#: Digests that share a bit are told apart later; more of them only cost time.
+_MARK_BITS = 26
+
+
+def _words(text: pa.Scalar) -> list[bytes]:
+    return text.as_py().translate(_WORD_BYTES).split()
+
+
+def _digests(lang: str, words: list[bytes], digest: Callable[[bytes], int]) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit digests of words, and others that depend on the language too."""
+    plain = np.fromiter(map(digest, words), np.uint64, len(words))
+    return plain.view(np.int64), (plain ^ np.uint64(xxh64_intdigest(lang.encode()))).view(np.int64)
+
+
+def _count_documents(digest: Callable[[bytes], int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """In how many documents of a language each word is, in part."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = {}
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for lang, documents in counts.items():
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(_digests(lang, [*documents], digest)[1]), pa.array([*documents.values()], pa.int32())],
+                    ["mark", "documents"])
+            counts.clear()
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
+                counts.setdefault(lang, Counter()).update(set(_words(text)))
+                if sum(map(len, counts.values())) > _COUNTED_WORDS:
+                    yield from passed_on()
+        yield from passed_on()
+
+    return count
+
+
+def _marks(texts: DataFrame, min_documents: int, digest: Callable[[bytes], int]) -> np.ndarray:
+    """A bit for each word that is in enough documents of its language, perhaps with some others."""
+    frequent = texts.select("lang", "text").mapInArrow(_count_documents(digest), "mark long, documents int") \
+        .groupBy("mark").agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= min_documents)
+    place = F.col("mark").bitwiseAND(2**_MARK_BITS - 1)
+    found = frequent.select((place / 64).cast("int").alias("slot"), F.expr("shiftleft(1L, cast(mark & 63 AS int))").alias("bit")) \
+        .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+    marks = np.zeros(2**_MARK_BITS // 64, np.int64)
+    marks[found["slot"].to_numpy()] = found["bits"].to_numpy()
+    return marks
+
+
+def _count_words(marks: np.ndarray, digest: Callable[[bytes], int]
+                 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Occurrences and documents of marked words by ``lang`` and ``source``, in part; every group also gets a null word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for (lang, source), (occurrences, documents) in counts.items():
+                words = [*occurrences]
+                digests, places = _digests(lang, words, digest)
+                kept = np.flatnonzero(marks[(places & (2**_MARK_BITS - 1)) >> 6] >> (places & 63) & 1)
+                words = [words[i] for i in kept]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([lang] * (len(words) + 1)), pa.array([source] * (len(words) + 1)),
+                    pa.array([None, *digests[kept].tolist()], pa.int64()),
+                    pa.array([None, *words], pa.binary()).cast(pa.string()),
+                    pa.array([0, *map(occurrences.__getitem__, words)], pa.int64()),
+                    pa.array([0, *map(documents.__getitem__, words)], pa.int64())],
+                    ["lang", "source", "digest", "term", "occurrences", "documents"])
+            counts.clear()
+
+        held = 0
+        for batch in batches:
+            texts = batch.column(2).cast(pa.binary())
+            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts, strict=True):
+                occurrences, documents = counts.setdefault((lang, source), (Counter(), Counter()))
+                words = _words(text)
+                held -= len(occurrences)
+                occurrences.update(words)
+                documents.update(set(words))
+                held += len(occurrences)
+                if held > _COUNTED_WORDS:
+                    yield from passed_on()
+                    held = 0
+        yield from passed_on()
+
+    return count
 
 
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +133,7 @@ def _share(count: str, total: str) -> Column:
 
 
 def compare_sources(documents: DataFrame, min_documents: int = 30, top_terms: int = 50,
-                    digest: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+                    digest: Callable[[bytes], int] = xxh64_intdigest) -> DataFrame:
     """Which sources of a language differ most, and by which terms, for ``lang``, ``source`` and ``text``.
 
     Terms are runs of letters A to Z, in lower case, and of characters beyond ASCII.  A language keeps those in at
@@ -85,13 +143,13 @@ def compare_sources(documents: DataFrame, min_documents: int = 30, top_terms: in
     ``rank`` goes from the largest ``value`` down, then by ``item``.  Null values count as empty; a language without
     kept terms has pairs of value 0.
 
-    ``digest`` maps a term to a number; terms that share one are told apart.
+    ``digest`` maps the UTF-8 bytes of a term to a number of 64 bits; terms that share one are told apart.
     """
     scratch = Scratch(documents.sparkSession, "divergence")
-    parts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text"))) \
-        .mapInArrow(_count_words, "lang string, source string, term string, occurrences long, documents long") \
-        .withColumn("digest", digest(F.col("term")))
-    parts = scratch.store("parts", parts)
+    texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    parts = scratch.store("parts", texts.mapInArrow(
+        _count_words(_marks(texts, min_documents, digest), digest),
+        "lang string, source string, digest long, term string, occurrences long, documents long"))
     words = parts.filter("term IS NOT NULL")
 
     frequent = words.groupBy("lang", "digest").agg(F.sum("documents").alias("documents")) \

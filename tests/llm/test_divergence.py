@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from martkit.llm.divergence import compare_sources
 
@@ -40,7 +40,7 @@ def plain(rows, least, top):
     return out
 
 
-@pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.xxhash64(term) % 7])
+@pytest.mark.parametrize("digest", [xxh64_intdigest, lambda term: len(term) % 3])
 def test_shares_are_exact_even_if_digests_clash(spark, digest):
     rng = random.Random(6)
     words = ["The", "the", "of", "Ärger", "ärger", "x1y", "don't", "日本", "naïve"] + [f"w{chr(97 + i)}" for i in range(26)]
