@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: How the vocabulary writes a space.
 _SPACE = "▁"
 #: Bytes of words and their ids that a worker remembers; then it starts anew, keeping the words that came back.
-_MEMORY_BYTES = 96 * 2**20
+_MEMORY_BYTES = 40 * 2**20
 #: Longer runs without a space aren't worth remembering.
 _LONGEST_REMEMBERED = 64
 
