@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -75,23 +75,37 @@ def _marks(texts: DataFrame, min_documents: int, digest: Callable[[bytes], int])
 
 def _count_words(marks: np.ndarray, digest: Callable[[bytes], int]
                  ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Occurrences and documents of marked words by ``lang`` and ``source``, in part; every group also gets a null word."""
+    """Occurrences and documents of marked words by ``lang`` and ``source``, in part; every group also gets a null word.
+
+    ``first`` tells one of the rows of each word and language, so that its text is compared once.
+    """
+    def marked(lang: str, words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+        digests, places = _digests(lang, words, digest)
+        kept = np.flatnonzero(marks[(places & (2**_MARK_BITS - 1)) >> 6] >> (places & 63) & 1)
+        return [words[i] for i in kept], digests[kept]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
+        def without_rare() -> int:
+            for (lang, source), (occurrences, documents) in counts.items():
+                words = marked(lang, [*occurrences])[0]
+                counts[lang, source] = tuple(Counter({w: c[w] for w in words}) for c in (occurrences, documents))
+            return sum(len(occurrences) for occurrences, _ in counts.values())
+
         def passed_on() -> Iterator[pa.RecordBatch]:
+            spelled: set[tuple[str, bytes]] = set()
             for (lang, source), (occurrences, documents) in counts.items():
-                words = [*occurrences]
-                digests, places = _digests(lang, words, digest)
-                kept = np.flatnonzero(marks[(places & (2**_MARK_BITS - 1)) >> 6] >> (places & 63) & 1)
-                words = [words[i] for i in kept]
+                words, digests = marked(lang, [*occurrences])
+                first = [(lang, word) not in spelled for word in words]
+                spelled.update((lang, word) for word in words)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([lang] * (len(words) + 1)), pa.array([source] * (len(words) + 1)),
-                    pa.array([None, *digests[kept].tolist()], pa.int64()),
-                    pa.array([None, *words], pa.binary()).cast(pa.string()),
+                    pa.array([None, *digests.tolist()], pa.int64()),
+                    pa.array([None, *words], pa.binary()).cast(pa.string()), pa.array([False, *first]),
                     pa.array([0, *map(occurrences.__getitem__, words)], pa.int64()),
                     pa.array([0, *map(documents.__getitem__, words)], pa.int64())],
-                    ["lang", "source", "digest", "term", "occurrences", "documents"])
+                    ["lang", "source", "digest", "term", "first", "occurrences", "documents"])
             counts.clear()
 
         held = 0
@@ -105,8 +119,10 @@ def _count_words(marks: np.ndarray, digest: Callable[[bytes], int]
                 documents.update(set(words))
                 held += len(occurrences)
                 if held > _COUNTED_WORDS:
-                    yield from passed_on()
-                    held = 0
+                    held = without_rare()
+                    if held > _COUNTED_WORDS // 2:
+                        yield from passed_on()
+                        held = 0
         yield from passed_on()
 
     return count
@@ -127,11 +143,6 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["lang", "place", "other", "value"])
 
 
-def _share(count: str, total: str) -> Column:
-    """``count`` + 5 of ``total`` + 5 for each kept term, in whole billionths and one; exact at any size."""
-    return F.expr(f"1 + (1000000000BD * ({count} + 5)) div (cast({total} AS decimal(20,0)) + 5 * vocabulary)")
-
-
 def compare_sources(documents: DataFrame, min_documents: int = 30, top_terms: int = 50,
                     digest: Callable[[bytes], int] = xxh64_intdigest) -> DataFrame:
     """Which sources of a language differ most, and by which terms, for ``lang``, ``source`` and ``text``.
@@ -149,67 +160,64 @@ def compare_sources(documents: DataFrame, min_documents: int = 30, top_terms: in
     texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     parts = scratch.store("parts", texts.mapInArrow(
         _count_words(_marks(texts, min_documents, digest), digest),
-        "lang string, source string, digest long, term string, occurrences long, documents long"))
+        "lang string, source string, digest long, term string, first boolean, occurrences long, documents long"))
     words = parts.filter("term IS NOT NULL")
-
-    frequent = words.groupBy("lang", "digest").agg(F.sum("documents").alias("documents")) \
-        .filter(F.col("documents") >= min_documents).drop("documents")
-    spelled = words.join(frequent, ["lang", "digest"], "left_semi").groupBy("lang", "digest") \
-        .agg(F.min("term").alias("low"), F.max("term").alias("high"))
+    spelled = words.filter("first").groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
     spelled = scratch.store("spelled", spelled)
+    shared = spelled.filter("low <> high").select("lang", "digest")
+
     # ``split`` is the term itself where several have one digest, else null.
-    alone, shared = (spelled.filter(test).select("lang", "digest") for test in ("low = high", "low <> high"))
-    by_digest = words.join(alone, ["lang", "digest"], "left_semi") \
-        .groupBy("lang", "digest", "source").agg(F.sum("occurrences").alias("count")) \
+    key, totals = ["lang", "digest", "split"], [F.sum("occurrences").alias("count"), F.sum("documents").alias("documents")]
+    by_digest = words.groupBy("lang", "digest", "source").agg(*totals).join(shared, ["lang", "digest"], "left_anti") \
         .withColumn("split", F.lit(None).cast("string"))
-    mixed = words.join(shared, ["lang", "digest"], "left_semi")
-    by_term = mixed.join(mixed.groupBy("lang", "term").agg(F.sum("documents").alias("found"))
-                         .filter(F.col("found") >= min_documents).drop("found"), ["lang", "term"], "left_semi") \
-        .groupBy("lang", "digest", "source", F.col("term").alias("split")).agg(F.sum("occurrences").alias("count"))
-    counts = scratch.store("counts", by_digest.unionByName(by_term))
-
-    terms = counts.groupBy("lang", "digest", "split").agg(F.sum("count").alias("lang_count"))
-    langs = terms.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("lang_count").alias("lang_total"))
-    sources = parts.select("lang", "source").distinct() \
-        .join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left") \
-        .join(langs, "lang", "left").fillna(0, ["total", "vocabulary", "lang_total"])
+    by_term = words.join(shared, ["lang", "digest"], "left_semi") \
+        .groupBy("lang", "digest", "source", F.col("term").alias("split")).agg(*totals)
+    terms = by_digest.unionByName(by_term).groupBy(*key).agg(
+        F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts"),
+        F.sum("count").alias("lang_count"), F.sum("documents").alias("documents")) \
+        .filter(F.col("documents") >= min_documents).drop("documents")
+    terms = scratch.store("terms", terms)
+
+    kept = terms.select("lang", F.explode("counts").alias("source", "count")).groupBy("lang", "source") \
+        .agg(F.sum("count").alias("total"))
+    sources = parts.select("lang", "source").distinct().join(kept, ["lang", "source"], "left").fillna(0, ["total"]) \
+        .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"),
+                             F.sum("total").alias("lang_total")) \
+        .join(terms.groupBy("lang").agg(F.count("*").alias("vocabulary")), "lang", "left")
     sources = scratch.store("sources", sources)
 
-    # Every kept term with every source of its language, those without the term included.
-    shares = terms.join(sources, "lang") \
-        .join(counts.withColumn("_split", F.coalesce("split", F.lit(""))).drop("split"),
-              [terms.lang == counts.lang, terms.digest == counts.digest, sources.source == counts.source,
-               F.coalesce(terms.split, F.lit("")) == F.col("_split")], "left") \
-        .select(terms.lang, terms.digest, terms.split, sources.source, F.coalesce("count", F.lit(0)).alias("count"),
-                "lang_count", "lang_total", "total", "vocabulary")
-    shares = shares.select("lang", "digest", "split", "source", "count", _share("count", "total").alias("share"),
-                           _share("lang_count", "lang_total").alias("lang_share"))
+    # Whole billionths, exact at any size, for every source of the language, those without the term included.
+    share = "1 + (1000000000BD * ({} + 5)) div (cast({} AS decimal(20,0)) + 5 * vocabulary)"
+    shares = terms.join(sources, "lang").select(
+        *key, F.expr(share.format("lang_count", "lang_total")).alias("lang_share"),
+        F.expr("transform(sources, s -> coalesce(counts[s.source], 0L))").alias("counts"),
+        F.expr(f"transform(sources, s -> {share.format('coalesce(counts[s.source], 0L)', 's.total')})").alias("shares"))
     shares = scratch.store("shares", shares)
-    return _pairs(sources, shares).unionByName(_terms(shares, spelled, top_terms))
+    names = sources.select("lang", "sources.source")
+    return _pairs(names, shares).unionByName(_terms(names, shares, spelled, top_terms))
 
 
-def _pairs(sources: DataFrame, shares: DataFrame) -> DataFrame:
+def _pairs(names: DataFrame, shares: DataFrame) -> DataFrame:
     """The distance between all two sources of a language."""
-    lists = shares.groupBy("lang", "digest", "split") \
-        .agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("shares"))
-    apart = lists.select("lang", F.col("shares.share").alias("shares")) \
-        .mapInArrow(_distances, "lang string, place int, other int, value long") \
+    apart = shares.select("lang", "shares").mapInArrow(_distances, "lang string, place int, other int, value long") \
         .groupBy("lang", "place", "other").agg(F.sum("value").alias("value"))
-    names = sources.groupBy("lang").agg(F.array_sort(F.collect_list("source")).alias("names"))
-    named = names.select("lang", "names", F.posexplode("names").alias("place", "source")) \
-        .select("lang", "place", "source", F.posexplode("names").alias("other", "item")).filter("place <> other")
+    named = names.select("lang", F.col("source").alias("others"), F.posexplode("source").alias("place", "source")) \
+        .select("lang", "place", "source", F.posexplode("others").alias("other", "item")).filter("place <> other")
     pairs = named.join(apart, ["lang", "place", "other"], "left").fillna(0, ["value"])
     return pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.expr(
         "cast(row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item) AS int)").alias("rank"))
 
 
-def _terms(shares: DataFrame, spelled: DataFrame, top_terms: int) -> DataFrame:
+def _terms(names: DataFrame, shares: DataFrame, spelled: DataFrame, top_terms: int) -> DataFrame:
     """The terms that each source uses more than its language does."""
-    more = shares.filter("count > 0 AND share > lang_share").withColumn("value", F.expr("share - lang_share"))
-    # Terms of equal value get the same place, so that their order by text can wait.
-    near = more.withColumn("place", F.expr("rank() OVER (PARTITION BY lang, source ORDER BY value DESC)")) \
-        .filter(F.col("place") <= top_terms)
+    more = shares.select("lang", "digest", "split", "lang_share",
+                         F.posexplode(F.arrays_zip("counts", "shares")).alias("place", "own")) \
+        .filter("own.counts > 0 AND own.shares > lang_share").withColumn("value", F.expr("own.shares - lang_share"))
+    # Terms of equal value get the same rank here, so that their order by text can wait.
+    near = more.withColumn("near", F.expr("rank() OVER (PARTITION BY lang, place ORDER BY value DESC)")) \
+        .filter(F.col("near") <= top_terms)
     return near.join(spelled.select("lang", "digest", "low"), ["lang", "digest"]) \
+        .join(names.select("lang", F.posexplode("source").alias("place", "source")), ["lang", "place"]) \
         .withColumn("item", F.coalesce("split", "low")) \
         .withColumn("rank", F.expr("cast(row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item) AS int)")) \
         .filter(F.col("rank") <= top_terms).select("lang", "source", F.lit("term").alias("part"), "item", "value", "rank")
