@@ -16,9 +16,10 @@ from functools import cache, lru_cache
 from math import inf
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: How the vocabulary writes a space.
 _SPACE = "▁"
@@ -67,7 +68,7 @@ class PieceEncoder:
         self._apart = next(chr(c) for c in range(len(letters) + 1) if chr(c) not in letters)
         self._parts: dict[str, tuple[str, str]] = {}
         self._find_parts()
-        self._stay_apart = lru_cache(2**18)(self._compatible)
+        self._stay_apart = lru_cache(2**17)(self._compatible)
         self._written = [_bytes(i) for i in range(library.get_piece_size())]
         self._known: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}
@@ -230,20 +231,33 @@ def piece_ids(text: Column, model_file: str) -> Column:
 
     The file must be readable on every executor.
     """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(model_file)
-        return pd.Series([encoder.encode(t) for t in texts], dtype=object)
+    return _pieces(text, model_file, decode=False)["ids"]
 
-    # Not to be run again for each use of its result.
-    return encode.asNondeterministic()(text)
+
+def pieces_and_text(text: Column, model_file: str) -> Column:
+    """``ids`` as in ``piece_ids`` and ``decoded``, the text that they stand for."""
+    return _pieces(text, model_file, decode=True)
 
 
 def piece_text(ids: Column, model_file: str) -> Column:
     """The text of ids as ``piece_ids`` gives them; null for null."""
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
         encoder = _encoder(model_file)
-        return pd.Series([None if r is None else encoder.decode(r) for r in rows], dtype=object)
+        return pa.array([encoder.decode(r.as_py()) if r.is_valid else None for r in rows], pa.string())
+
+    return decode(ids)
+
 
-    return decode.asNondeterministic()(ids)
+def _pieces(text: Column, model_file: str, decode: bool) -> Column:
+    kind = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+
+    @F.arrow_udf(kind)
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(model_file)
+        ids = pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary())
+        decoded = pa.array((encoder.decode(i.as_py()) if decode else None for i in ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    # Not to be run again for each use of its result.
+    return encode.asNondeterministic()(text)

@@ -113,7 +113,7 @@ def piece_checksums(spark: SparkSession, folder: str, tokenizer_folder: str | No
     """Checksums of every document's sentence pieces and of the text that they stand for."""
     ship_package(spark)
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = table(spark, folder, "documents").select("doc_id", pieces.piece_ids(F.col("text"), file).alias("ids"))
-    return encoded.select("doc_id", "ids", pieces.piece_text(F.col("ids"), file).alias("decoded")).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    encoded = table(spark, folder, "documents").select("doc_id", pieces.pieces_and_text(F.col("text"), file).alias("found"))
+    return encoded.select(
+        "doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2(F.col("found.decoded").cast("binary"), 256).alias("decoded_sha256"))
