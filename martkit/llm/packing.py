@@ -16,7 +16,6 @@ from functools import cache
 from unicodedata import normalize
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ from pyspark.sql import types as T
 
 from martkit.llm.common import Scratch
 
-#: Recent words whose ids a worker remembers, besides as many older ones.
-_KNOWN_WORDS = 250_000
+#: Recent words, and recent runs of letters or punctuation, whose ids a worker remembers, besides as many older ones.
+_KNOWN_WORDS, _KNOWN_RUNS = 100_000, 900_000
 #: Lower-case Latin letters, perhaps with punctuation behind them: one or two runs.
 _PLAIN_WORD = re.compile(r"([a-zß-öø-ÿāăąćčďđēęěğīłńňōőœřśşšţťūůűźżž]+)([-.,;:!?*#$%&)]+)?")
 #: How byte-level BPE writes the bytes that aren't printable in Latin-1; spaces stay between words.
@@ -34,6 +33,23 @@ _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127,
 _BLOCK_SIZE = 2048
 
 
+class _Recent:
+    """What is known of keys, as long as they are asked for now and then."""
+
+    def __init__(self, size: int):
+        self.known: dict = {}
+        self._size, self._older = size, {}
+
+    def missing(self, keys: set) -> set:
+        """Those of ``keys`` that ``known`` lacks; it holds the others until the next call."""
+        new = keys.difference(self.known)
+        if len(self.known) + len(new) > self._size:
+            self._older, self.known, new = self.known, {}, keys
+        back = {k: self._older[k] for k in new if k in self._older}
+        self.known.update(back)
+        return new.difference(back)
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins words.
 
@@ -54,41 +70,40 @@ class WordEncoder:
         self._is_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self._is_end[[i for token, i in vocabulary.items()
                       if token.endswith(self._tokenizer.model.end_of_word_suffix)]] = True
-        self._new: dict[bytes, bytes] = {}
-        self._old: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[bytes]) -> None:
-        plain, runs, last, other = [], [], [], []
+        self._words = _Recent(_KNOWN_WORDS)
+        self._known_runs = _Recent(_KNOWN_RUNS)
+
+    def _encode_runs(self, runs: list[str]) -> None:
+        letters = " ".join(runs).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = np.array(self._runs.encode(letters, add_special_tokens=False).ids, "<u4")
+        ends = ((np.flatnonzero(self._is_end[ids]) + 1) * 4).tolist()
+        packed = ids.tobytes()
+        self._known_runs.known.update((r, packed[a:b]) for r, a, b in zip(runs, [0, *ends[:-1]], ends, strict=True))
+
+    def _encode_words(self, words: set[bytes]) -> None:
+        plain, other = [], []
         for word in words:
-            text = normalize("NFC", word.decode()).lower()
-            if match := _PLAIN_WORD.fullmatch(text):
-                plain.append(word)
-                runs.extend(filter(None, match.groups()))
-                last.append(len(runs) - 1)
+            match = _PLAIN_WORD.fullmatch(normalize("NFC", word.decode()).lower())
+            if match:
+                plain.append((word, *match.groups("")))
             else:
                 other.append(word)
-        if plain:
-            ids = np.array(self._runs.encode(" ".join(runs).encode().decode("latin-1").translate(_BYTE_LETTERS),
-                                             add_special_tokens=False).ids, "<u4")
-            ends = ((np.flatnonzero(self._is_end[ids])[last] + 1) * 4).tolist()
-            packed = ids.tobytes()
-            self._new.update((w, packed[a:b]) for w, a, b in zip(plain, [0, *ends[:-1]], ends, strict=True))
+        if missing := self._known_runs.missing({run for _, *runs in plain for run in runs if run}):
+            self._encode_runs(list(missing))
+        known = self._known_runs.known
+        self._words.known.update((word, known[run] + known[rest] if rest else known[run]) for word, run, rest in plain)
         for word, found in zip(other, self._tokenizer.encode_batch_fast(
                 [w.decode() for w in other], add_special_tokens=False), strict=True):
-            self._new[word] = array("I", found.ids).tobytes()
+            self._words.known[word] = array("I", found.ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as unsigned little-endian 32-bit numbers."""
-        words = (text or "").encode("utf-8", "replace").split()
-        missing = set(words).difference(self._new)
-        if len(self._new) + len(missing) > _KNOWN_WORDS:
-            self._old, self._new, missing = self._new, {}, set(words)
-        if missing:
-            remembered = {w for w in missing if w in self._old}
-            self._new.update((w, self._old[w]) for w in remembered)
-            if missing := missing - remembered:
-                self._encode_words(list(missing))
-        known = self._new
+        written = (text or "").encode("utf-8", "replace")
+        # Capitals A to Z don't matter, but in the vocabulary's own marks.
+        words = written.split() if b"<|" in written else written.lower().split()
+        if missing := self._words.missing(set(words)):
+            self._encode_words(missing)
+        known = self._words.known
         return b"".join([known[w] for w in words])
 
 
@@ -105,10 +120,10 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
     """
     end = array("I", [end_id]).tobytes()
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer_file)
-        return pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
+        return pa.array((encoder.encode(t.as_py()) + end for t in texts), pa.binary())
 
     # Not to be run again for a filter on its result.
     return encode.asNondeterministic()(text)
