@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from martkit.llm.common import Scratch
 
 #: Recent words, and recent runs of letters or punctuation, whose ids a worker remembers, besides as many older ones.
-_KNOWN_WORDS, _KNOWN_RUNS = 100_000, 900_000
+_KNOWN_WORDS, _KNOWN_RUNS = 200_000, 1_800_000
 #: Lower-case Latin letters, perhaps with punctuation behind them: one or two runs.
 _PLAIN_WORD = re.compile(r"([a-zß-öø-ÿāăąćčďđēęěğīłńňōőœřśşšţťūůűźżž]+)([-.,;:!?*#$%&)]+)?")
 #: How byte-level BPE writes the bytes that aren't printable in Latin-1; spaces stay between words.
