@@ -164,7 +164,8 @@ def compare_sources(documents: DataFrame, min_documents: int = 30, top_terms: in
     words = parts.filter("term IS NOT NULL")
     spelled = words.filter("first").groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
     spelled = scratch.store("spelled", spelled)
-    shared = spelled.filter("low <> high").select("lang", "digest")
+    # Stored, so that the planner sees how few there are and sends them to the counts.
+    shared = scratch.store("shared", spelled.filter("low <> high").select("lang", "digest"))
 
     # ``split`` is the term itself where several have one digest, else null.
     key, totals = ["lang", "digest", "split"], [F.sum("occurrences").alias("count"), F.sum("documents").alias("documents")]
