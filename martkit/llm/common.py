@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.session import checkpoint_root
+from martkit.sources.scratch import Scratch as Scratch
 
 #: Characters that separate words: ASCII space, tab, line feed, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]"
@@ -38,29 +37,3 @@ def ship_package(spark: SparkSession) -> None:
         for file in package.rglob("*.py"):
             out.write(file, file.relative_to(package.parent))
     context.addPyFile(str(archive))
-
-
-class Scratch:
-    """Tables that a job stores while it runs, below the shared checkpoint folder.
-
-    Storing a step cuts its lineage: a lost executor costs the tasks it ran, not
-    the steps before.  ``drop`` removes a table once nothing reads it any more.
-    """
-
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._root = f"{checkpoint_root(spark)}/martkit/{label}-{uuid.uuid4().hex[:12]}"
-        self._stored: set[str] = set()
-
-    def store(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self._root}/{name}"
-        df.write.parquet(path)
-        self._stored.add(name)
-        return self._spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, *names: str) -> None:
-        jvm = self._spark._jvm
-        for name in self._stored.intersection(names):
-            path = jvm.org.apache.hadoop.fs.Path(f"{self._root}/{name}")
-            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
-            self._stored.discard(name)
