@@ -13,6 +13,7 @@ and a reproducible report use the same code.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,16 @@ from martkit.functions.columns import (
 from martkit.functions.columns import cents_to_units as cents_expr
 from martkit.operators import history as H
 from martkit.operators import quality as Q
+from martkit.plans import channels as C
 from martkit.plans import feed as FD
 from martkit.plans import files as FL
 from martkit.plans import ingest as I
 from martkit.plans import marts as M
 from martkit.plans import refresh as R
 from martkit.plans.checks import WAREHOUSE_CHECKS
+from martkit.plans.clean import publish_clean_marts as publish_clean
+from martkit.plans.daily import DailyRuns
+from martkit.plans.people import merge_customers
 from martkit.plans.refresh import LAYERS, Warehouse, WarehouseSources
 from martkit.plans.snapshot import CUSTOMER_COLUMNS, TRACKED, HistoryStore, replay_extracts
 from martkit.plans.staging import stg_customers as stage_customers
@@ -248,6 +253,20 @@ def replay_customer_extracts(spark: SparkSession, root: str) -> DataFrame:
     return _replayed_history(spark, root, "replay_customer_extracts").read()
 
 
+def prune_history_runs(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
+    """The whole customer history as it stood after each of the last ``keep`` extracts; older copies are deleted."""
+    history = _replayed_history(spark, root, "prune_history_runs")
+    history.prune(keep)
+    kept = [history.read_after(run).select(F.lit(run.date()).alias("run_date"), "*") for run in history.retained_runs(keep)]
+    return reduce(DataFrame.unionByName, kept, history.read().limit(0).select(F.lit(None).cast("date").alias("run_date"), "*"))
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """People behind the customer ids: ids that ever shared an e-mail address, with their orders together."""
+    tables = [read_source(spark, root, n) for n in ("raw_customers", "customer_extracts", "customer_history")]
+    return merge_customers(tables, read_source(spark, root, "raw_orders"))
+
+
 def dim_customers_history(spark: SparkSession, root: str) -> DataFrame:
     """History mart over the replayed snapshot, stored sorted by customer and start."""
     history = _replayed_history(spark, root, "dim_customers_history")
@@ -564,6 +583,31 @@ def preview_mart_changes(spark: SparkSession, root: str, run_date: dt.date = dt.
     return M.mart_changes(before, after)
 
 
+def catch_up_runs(spark: SparkSession, root: str, folder: str | None = None, max_days: int | None = None,
+                  ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """Every day with order batches or a customer extract, run in order with kept state; one row per day run.
+
+    With the same ``folder`` a later call goes on where the last one ended.  ``max_days`` limits how many new
+    days a call runs.
+    """
+    warehouse = Warehouse(spark, folder or new_work_dir(spark, "catch_up_runs"), ctx)
+    return DailyRuns(warehouse, _raw_sources(spark, root), read_source(spark, root, "order_batches")).catch_up(max_days)
+
+
+def publish_clean_marts(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """The order fact of the rows that pass every rule; the others are stored with the rules that they break."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "publish_clean_marts"), ctx)
+    return publish_clean(warehouse, read_source(spark, root, "raw_customers"),
+                         read_source(spark, root, "raw_orders"))["fct_orders"]
+
+
+def unify_order_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Order totals per customer over stored orders, insert batches, landed files and the event feed."""
+    names = ("raw_orders", "order_batches", "landed_files", "order_payloads")
+    orders = C.unify_orders(_work_store(spark, "unify_order_channels"), *(read_source(spark, root, n) for n in names))
+    return C.customer_totals(orders)
+
+
 # -- reports of this library ------------------------------------------------
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:

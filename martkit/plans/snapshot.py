@@ -96,7 +96,36 @@ class HistoryStore:
 
     def read(self) -> DataFrame:
         """The whole history: closed versions of every run plus the current open ones."""
+        return self._read_after(self._runs())
+
+    def retained_runs(self, keep: int) -> list[dt.datetime]:
+        """Instants of the newest ``keep`` runs; the initial load is none."""
+        return [tag_instant(r.tag) for r in self._runs() if r.tag != BASE_TAG][-keep:]
+
+    def read_after(self, run_ts: dt.datetime) -> DataFrame:
+        """The whole history as it stood after the run at ``run_ts``."""
+        return self._read_after([r for r in self._runs() if r.tag <= run_tag(run_ts)])
+
+    def prune(self, keep: int = 3) -> tuple[list[str], list[str]]:
+        """Deletes stored data that none of the newest ``keep`` runs needs.
+
+        A version that was closed long ago is part of every later run, so the closed versions of older
+        runs stay.  What goes are the open versions of older runs, repeated attempts that a later one
+        replaced, and what abandoned writes left behind.  Returns the folders deleted and those that could
+        go but were written by another process: these are for its owner to delete.
+        """
+        if keep < 1:
+            raise ValueError("at least one run must be kept")
         runs = self._runs()
+        needed = {r.path for r in runs}
+        kept = [r for r in runs if r.tag != BASE_TAG][-keep:]
+        old = [r for r in runs if kept and r.tag < kept[0].tag] if len(runs) > keep else []
+        useless = [v.path for v in self.store.versions(self.name, committed_only=False) if v.path not in needed]
+        useless += [p for r in old if self.store.path_exists(p := f"{r.path}/{STATE}=open")]
+        removed = [path for path in useless if self.store.remove(path)]
+        return removed, [path for path in useless if path not in removed]
+
+    def _read_after(self, runs: list[Version]) -> DataFrame:
         if not runs:
             raise FileNotFoundError(f"history {self.name} has not been initialized")
         history = self._read(runs[-1].path, None)
@@ -127,11 +156,15 @@ class HistoryStore:
         every = self.store.versions(self.name, committed_only=False)
         seq = (every[-1].seq + 1) if every else 1
         staged = f"{path}/v{seq:08d}-{STAGED}"
+        self.store.made(staged)
         rows.write.mode("errorifexists").partitionBy(STATE).parquet(staged)
         if self.store.path_exists(f"{staged}/{STATE}=conflict"):
             sample = self.store.spark.read.parquet(f"{staged}/{STATE}=conflict").first()
             raise H.ConflictingRows(f"extract holds different rows for {self.key}={sample[self.key]}")
-        self.store.rename(staged, f"{path}/v{seq:08d}-{tag}")
+        final = f"{path}/v{seq:08d}-{tag}"
+        self.store.rename(staged, final)
+        for part in ("", f"/{STATE}=open", f"/{STATE}=closed"):
+            self.store.made(final + part)
 
     def initialize(self, history: DataFrame) -> None:
         """Store an existing history (or an empty one) as the starting point."""

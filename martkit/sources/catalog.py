@@ -8,10 +8,13 @@ of silently coming back as NULL or converted values.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 AMOUNT = T.DecimalType(18, 2)
+_FOOTERS_AT_A_TIME = 16
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -105,23 +108,36 @@ def check_schema(found: T.StructType, declared: T.StructType, label: str) -> Non
 _checked: dict[tuple[str, int, int], T.StructType] = {}
 
 
-def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema from the Parquet footers, remembered while the location is unchanged."""
+def _stored_schemas(spark: SparkSession, path: str) -> dict[str, T.StructType]:
+    """The schema of every Parquet file at ``path``, remembered while the file is unchanged.
+
+    Each footer is read by a task of its own, several at a time.
+    """
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    status = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath)
-    key = (path, status.getModificationTime(), status.getLen())
-    if key not in _checked:
-        _checked[key] = spark.read.parquet(path).schema
-    return _checked[key]
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    listed, files = fs.listFiles(jpath, True), {}
+    while listed.hasNext():
+        status = listed.next()
+        below = status.getPath().toString()[len(fs.makeQualified(jpath).toString()):]
+        if status.getLen() and not any(part.startswith(("_", ".")) for part in below.split("/")):
+            name = status.getPath().toString()
+            files[name] = (name, status.getModificationTime(), status.getLen())
+    new = [name for name, key in files.items() if key not in _checked]
+    with ThreadPoolExecutor(_FOOTERS_AT_A_TIME) as pool:
+        for name, schema in zip(new, pool.map(lambda f: spark.read.parquet(f).schema, new), strict=True):
+            _checked[files[name]] = schema
+    return {name: _checked[key] for name, key in files.items()}
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw source by logical name, enforcing its declared schema.
 
-    The stored schema comes from the Parquet footers; the data is then read
-    with the declared schema, so only declared columns are scanned.
+    The footer of every file is checked, since a column that only some files lack would
+    read as NULL there.  The data is then read with the declared schema, so only declared
+    columns are scanned.
     """
     path = source_path(root, name)
     declared = SOURCES[name]
-    check_schema(_stored_schema(spark, path), declared, f"source {name} at {path}")
+    for file, stored in _stored_schemas(spark, path).items():
+        check_schema(stored, declared, f"source {name} at {file}")
     return spark.read.schema(declared).parquet(path)

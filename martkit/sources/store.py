@@ -36,6 +36,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     # -- file system -----------------------------------------------------
     def _path(self, path: str):
@@ -56,6 +57,18 @@ class TableStore:
         return [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path))
                 if s.isDirectory()]
 
+    # -- removal -----------------------------------------------------------
+    def made(self, path: str) -> None:
+        """Notes a folder that this store is about to write."""
+        self._made.add(path)
+
+    def remove(self, path: str) -> bool:
+        """Deletes a folder that this store wrote itself; any other is left alone and False returned."""
+        if path not in self._made:
+            return False
+        self._made.discard(path)
+        return self._fs(path).delete(self._path(path), True)
+
     # -- versions --------------------------------------------------------
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
