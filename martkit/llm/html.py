@@ -20,15 +20,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never part of the main text.
-FURNITURE = frozenset(
-    "script style noscript template head title nav header footer aside form button select option textarea "
-    "iframe object svg canvas audio video dialog menu".split())
-#: Words in a class, id or role that mark furniture of any element.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*|cookies?|consent|notices?|banner|alert|popup|modal|overlay|"
-    r"newsletter|subscribe|sidebar|widget|comments?|respond|replies|disqus|share|sharing|social|related|recommended|"
-    r"menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|search|login|hidden)"
-    r"(?:$|[\s_-])", re.IGNORECASE)
+ALWAYS_FURNITURE = frozenset(
+    "script style noscript template head title nav button select option textarea iframe object svg canvas audio video "
+    "dialog menu".split())
+#: Elements that aren't part of it either, unless they hold it all.
+FURNITURE = frozenset("header footer aside form".split())
+#: Names that mark furniture of any element, as a whole class, id or role.
+FURNITURE_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising promo promos promotion sponsor sponsored sponsors cookie cookies "
+    "consent notice notices banner alert popup modal overlay newsletter subscribe subscription sidebar widget widgets "
+    "share sharing social related recommended recommendations menu nav navbar navigation breadcrumb breadcrumbs "
+    "pagination pager footer header masthead toolbar search login hidden contentinfo complementary".split())
+#: The same for what readers have written.
+COMMENT_NAMES = frozenset("comment comments respond replies disqus".split())
+#: Words that come with the names above, as in ``site-header`` or ``related-posts``.
+COMPANIONS = frozenset(
+    "site page main top bottom left right global primary secondary list box area bar wrapper wrap container block inner "
+    "slot unit item items link links post posts articles stories form thread section".split())
 #: Elements that stand within a line of text; all others begin a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -46,7 +54,10 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.IGNORECASE)
+_HIDDEN_BY_VALUE = re.compile(
+    r"""(?:^|\s)(?:style\s*=\s*(?:"[^"]*|'[^']*)display\s*:\s*none|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
+_VALUES = re.compile(r""""[^"]*"|'[^']*'""")
 
 
 @dataclass(frozen=True)
@@ -61,37 +72,70 @@ class Item:
     parent: int = -1
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
-    return name in FURNITURE or bool(attributes) and name not in ("body", "html", *MARKED) and (
-        any(FURNITURE_NAMES.search(" ".join(x)) for x in _NAMES.findall(attributes))
-        or bool(_HIDDEN.search(attributes)))
+def _named(attributes: str, names: frozenset[str]) -> bool:
+    """Whether a class, id or role is one of ``names``, perhaps with companions."""
+    for value in _NAMES.findall(attributes):
+        for name in "".join(value).lower().split():
+            parts = set(name.replace("_", "-").split("-"))
+            # ``section-header`` heads a part of the text
+            if parts & names and parts <= names | COMPANIONS and parts != {"section", "header"}:
+                return True
+    return False
 
 
-def read_page(html: str) -> Iterator[Item]:
-    """The tags and texts of a page in order.  Closing tags close what was left open inside."""
-    stack: list[tuple[str, bool, bool, int, int]] = [("body", False, False, 0, -1)]
-    done = elements = 0
+def _furniture(name: str, attributes: str, marked: bool) -> str:
+    """Why an element isn't part of the main text: ``always``, ``mostly`` (unless it holds one), or not at all."""
+    if name in ALWAYS_FURNITURE or attributes and (
+            _HIDDEN.search(_VALUES.sub("", attributes)) or _HIDDEN_BY_VALUE.search(attributes)
+            or name not in MARKED and _named(attributes, COMMENT_NAMES)):
+        return "always"
+    if name == "header" and marked:
+        return ""
+    return "mostly" if name in FURNITURE or attributes and name not in ("body", "html", *MARKED) \
+        and _named(attributes, FURNITURE_NAMES) else ""
+
+
+def read_page(html: str) -> list[Item]:
+    """The tags and texts of a page in order.  Closing tags close what was left open inside.
+
+    An element that only looks like furniture isn't if it holds an article or main element.
+    """
+    read: list[tuple[str, str | None, int]] = []
+    why, marks, parents = [""], [False], [-1]
+    stack = [("body", 0)]
+    done = 0
     for match in _TOKEN.finditer(html):
         if match.start() > done:
-            yield Item(stack[-1][0], html[done:match.start()], *stack[-1][1:])
+            read.append((stack[-1][0], html[done:match.start()], stack[-1][1]))
         done = match.end()
         name = (match[3] or "").lower()
         if not name:
             continue
         if match[2]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            yield Item(name, None, *stack[at or -1][1:])
+            read.append((name, None, stack[at or -1][1]))
             if at:
                 del stack[at:]
             continue
-        _, furniture, marked, parent, _ = stack[-1]
-        elements += 1
-        furniture, marked = furniture or _is_furniture(name, match[4]), marked or name in MARKED
-        yield Item(name, None, furniture, marked, elements, parent)
+        parent, element = stack[-1][1], len(parents)
+        why.append(_furniture(name, match[4], marks[parent]))
+        marks.append(marks[parent] or name in MARKED)
+        parents.append(parent)
+        read.append((name, None, element))
+        if name in MARKED and not why[element]:
+            around = [parent]
+            while around[-1]:
+                around.append(parents[around[-1]])
+            if all(why[e] != "always" for e in around):
+                why = ["" if e in around else reason for e, reason in enumerate(why)]
         if name not in VOID and not match[4].endswith("/"):
-            stack.append((name, furniture, marked, elements, parent))
+            stack.append((name, element))
     if done < len(html):
-        yield Item(stack[-1][0], html[done:], *stack[-1][1:])
+        read.append((stack[-1][0], html[done:], stack[-1][1]))
+    left_out = [False]
+    for element in range(1, len(parents)):
+        left_out.append(bool(why[element]) or left_out[parents[element]])
+    return [Item(name, text, left_out[e], marks[e], e, parents[e]) for name, text, e in read]
 
 
 @dataclass(frozen=True)
@@ -113,7 +157,8 @@ def _whole_element(items: list[Item], first: Item, last: Item) -> Iterator[Item]
     """The items of the element that holds the text from ``first`` to ``last``.
 
     That is the outermost element that marks main text, if they are in one, or else the
-    nearest common one that isn't just a part of a text.
+    nearest common one that isn't just a part of a text.  Elements of the same name beside
+    that one belong to the text too if most of their words aren't links.
     """
     around = {0: ("body", False, -1)}
     for item in items:
@@ -132,6 +177,8 @@ def _whole_element(items: list[Item], first: Item, last: Item) -> Iterator[Item]
             break
         at = outer
     inside = {at}
+    if at and not around[at][1]:
+        inside |= _like_sections(items, around, at)
     for item in items:
         if item.parent in inside:
             inside.add(item.element)
@@ -139,12 +186,24 @@ def _whole_element(items: list[Item], first: Item, last: Item) -> Iterator[Item]
             yield item
 
 
+def _like_sections(items: list[Item], around: dict[int, tuple[str, bool, int]], chosen: int) -> set[int]:
+    """Elements beside ``chosen`` with its name that hold text rather than links."""
+    beside = {e for e, (name, _, parent) in around.items() if (name, parent) == (around[chosen][0], around[chosen][2])}
+    holder, words = {}, dict.fromkeys(beside, 0)
+    for item in items:
+        if item.element not in holder:
+            holder[item.element] = item.element if item.element in beside else holder.get(item.parent)
+        if item.text is not None and not item.furniture and holder[item.element] is not None:
+            words[holder[item.element]] += len(item.text.split()) * (-1 if item.name == "a" else 1)
+    return {e for e, count in words.items() if count > 0}
+
+
 def main_text(html: str | None, weights: Weights) -> str:
     """The blocks of the element with the best stretch, joined by two line feeds; empty if there is none.
 
     Character references are decoded, and white space within a block is one space.
     """
-    items = list(read_page(html or ""))
+    items = read_page(html or "")
     best = total = 0.0
     begin, stretch = 0, (0, 0)
     for i, item in enumerate(items):

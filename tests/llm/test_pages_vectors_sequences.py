@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.llm import html, neighbours, packing, sharding
@@ -32,6 +33,30 @@ def test_nothing_of_an_article_is_lost_around_furniture_and_lists():
         assert html.main_text(page, weights).split("\n\n") == text
 
 
+@pytest.mark.parametrize("around, inside, lost", [
+    ('<div class="container has-sidebar"><article>{}</article></div>', "<h1>Title</h1><p>{}</p>", ""),
+    ('<div class="site header-fixed"><article>{}</article></div>', "<h1>Title</h1><p>{}</p>", ""),
+    ("<form id='main-form'><main>{}</main></form>", "<h1>Title</h1><p>{}</p>", ""),
+    ("<article>{}</article>", '<h2 class="section-header">Title</h2><p class="related-work">{}</p>', ""),
+    ("<article>{}</article>", "<header><h1>Title</h1></header><p>{}</p>", ""),
+    ("<article>{}</article>", '<h1><a title="A hidden gem">Title</a></h1><p>{}</p>', ""),
+    ("<article>{}</article>", "<h1>Title</h1><p>{}</p>", '<ol class="comment-list"><li><article>Me too</article></li></ol>'),
+    ("<article>{}</article>", "<h1>Title</h1><p>{}</p>", '<p hidden>Me</p><div class="site-header">Home</div><p style="display:none">x'),
+])
+def test_whole_articles_in_common_layouts(around, inside, lost):
+    words = " ".join(f"word{i}" for i in range(40))
+    page = "<body><nav><a>Home</a></nav>" + around.format(inside.format(words)) + lost + "<footer>End</footer>"
+    for weights in (html.Weights(), html.Weights(tags={"article": -3.0, "div": -25.0})):
+        assert html.main_text(page, weights) == f"Title\n\n{words}"
+
+
+def test_all_sections_without_an_article_tag():
+    parts = [f"Part {i} " + "has words " * (10 + i) for i in range(5)]
+    page = "<div><a>Home</a></div>" + "".join(f"<section><p>{p}</p></section>" for p in parts) + "<section><a>More</a></section>"
+    found = html.main_text(page, html.Weights(tags={"section": -25.0}))
+    assert found.split("\n\n") == [p.strip() for p in parts]
+
+
 def test_nearest_neighbours_reach_the_exact_ones(spark):
     rng = np.random.default_rng(0)
     rows = rng.standard_normal((10, 16)).repeat(60, axis=0) + rng.standard_normal((600, 16)) * 0.5
