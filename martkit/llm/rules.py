@@ -12,21 +12,37 @@ from pyspark.sql import functions as F
 
 from martkit.llm.common import SPACE, WORD
 
-#: A line of running text ends in one of these, perhaps within quotes or brackets.
-LINE_END = r"""[.!?:;,…。！？][\"'”’»)\]*]*\s*$"""
+#: A paragraph ends in punctuation of its script, perhaps within quotes or brackets.
+PARAGRAPH_END = r"""[\p{Po}&&[^#%&*@/\\]][\p{Pf}\p{Pi}\p{Pe}\p{Po}]*\s*$"""
+#: Scripts whose texts need not mark the end of a sentence.
+UNMARKED_SCRIPTS = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+#: Characters from which on a line is a paragraph or part of a wrapped one.
+LONG_LINE = 60
+#: By how many characters lines of one wrapped paragraph differ at most.
+WRAP_SLACK = 12
 #: Separators between the links of a menu or a breadcrumb trail.
 MENU_MARKS = r"[|»›•·→]"
 #: Characters that prose rarely uses.
 SYMBOLS = r"[#*$%&|<>{}\\^~=_]"
 #: Phrases of notices and page furniture rather than of a text.
 BOILERPLATE = (r"(?i)\b(?:all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|"
-               r"enable javascript|subscribe to our newsletter|lorem ipsum|click here to)\b")
+               r"enable javascript|subscribe to our newsletter|lorem ipsum|click here to|"
+               r"alle rechte vorbehalten|datenschutzerklärung|newsletter abonnieren|"
+               r"tous droits réservés|politique de confidentialité|mentions légales|"
+               r"todos los derechos reservados|política de (?:privacidad|cookies)|aviso legal)\b")
 
 
-def _failed_line(line: Column) -> Column:
-    """Whether a line with a word fails a rule.  Densities are measured against its length."""
+def _failed_line(line: Column, following: Column) -> Column:
+    """Whether a line with a word fails a rule.  Densities are measured against its length.
+
+    A paragraph may be wrapped: then a long line goes on in the ``following`` one, which starts within a sentence or
+    is about as long.
+    """
     length = F.length(line)
-    unfinished = (length >= 60) & ~F.substring(F.rtrim(line), -6, 6).rlike(LINE_END)
+    wrapped = F.coalesce(following.rlike(r"^[\s\p{P}]*[\p{Ll}\p{Lo}]") | (F.abs(F.length(following) - length) <= WRAP_SLACK),
+                         F.lit(False))
+    unfinished = (length >= LONG_LINE) & ~F.substring(F.rtrim(line), -6, 6).rlike(PARAGRAPH_END) & ~wrapped \
+        & ~line.rlike(UNMARKED_SCRIPTS)
     menu = F.regexp_count(line, F.lit(MENU_MARKS)) * 30 >= length
     symbols = F.regexp_count(line, F.lit(SYMBOLS)) * 12 >= length
     shouting = (length >= 15) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}")
@@ -72,7 +88,7 @@ def judge_documents(documents: DataFrame, min_words: int = 50, max_repeated: flo
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.array_join(F.filter("lines", lambda line: ~_failed_line(line)), "\n").alias("clean_text"))
+        F.array_join(F.filter("lines", lambda line, i: ~_failed_line(line, F.get("lines", i + 1))), "\n").alias("clean_text"))
     step = step.withColumn("base_failed", (F.col("n_words") < min_words)
                            | (F.col("n_repeat_words") > max_repeated * F.col("n_words")))
     left = F.regexp_count("clean_text", F.lit(WORD))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -170,3 +171,25 @@ def test_stages_take_odd_and_empty_tables(spark):
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
             docs = spark.createDataFrame(docs.collect(), schema)
         assert docs.isEmpty() == (not table)
+
+
+@pytest.mark.parametrize("letters, end", [
+    ("कखगघचछजझटठडढतथदधनपफबभमयरलवसह", "।"), ("ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "."), ("اپچڈڑگںےہکی", "۔"),
+    ("กขคงจฉชซญดตถทธนบปผฝพฟมยรลวสห", ""), ("абвгдежзиклмнопрстуфхцч", "!"), ("αβγδεζηθικλμνξοπρστυφχψω", ";"),
+    ("abcdefghijklmnopqrstuvwxyz", "."), ("あいうえおかきくけこさしすせそ", "。")])
+def test_prose_of_any_script_passes_the_rules(spark, letters, end):
+    rng = random.Random(7)
+    words = ["".join(rng.choices(letters, k=rng.randrange(3, 9))) for _ in range(240)]
+    paragraphs = [" ".join(words[i:i + 40]) + end for i in range(0, 240, 40)]
+    wrapped = "\n".join("\n".join(textwrap.wrap(p, 72)) for p in paragraphs)
+    rows = rules.judge_documents(spark.createDataFrame([(1, "\n".join(paragraphs)), (2, wrapped)], TEXTS)).collect()
+    assert [(r.kept, len(r.clean_text.split())) for r in rows] == [(True, 240)] * 2
+
+
+def test_texts_in_large_scripts_stay_in_the_pipeline(spark):
+    rng = random.Random(8)
+    texts = ["".join(chr(0x4E00 + int(rng.paretovariate(0.6)) % 3000) for _ in range(rng.randrange(30, 100))) for _ in range(60)]
+    rows = [(i, t, "zh", "a", len(t or "")) for i, t in enumerate([*texts, "123 456", "", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(60))
