@@ -15,17 +15,13 @@ from martkit.llm import language, lines, mixing, simhash
 from martkit.llm.common import WORD, Scratch, ship_package, table
 from martkit.llm.queries import SOURCE_WEIGHTS, pack_documents
 
-#: Nearness to the best language profile below which a text counts as no language at all.
-MIN_LANGUAGE_SCORE = 0.25
-
-
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a letter or unlike any language; fills in missing languages."""
+    """Drops texts without a letter; fills in missing languages."""
     ship_package(spark)
     profiles = language.learn_profiles(docs)
     found = docs.withColumn("_found", language.identify_language(F.col("text"), profiles))
     if profiles.languages:
-        found = found.filter(F.col("_found.score") >= MIN_LANGUAGE_SCORE)
+        found = found.filter(F.col("_found.lang") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
 
 
