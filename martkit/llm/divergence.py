@@ -73,11 +73,11 @@ def _marks(texts: DataFrame, min_documents: int, digest: Callable[[bytes], int])
     return marks
 
 
-def _count_words(marks: np.ndarray, digest: Callable[[bytes], int]
+def _count_words(marks: np.ndarray, digest: Callable[[bytes], int], spell_all: bool = False
                  ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Occurrences and documents of marked words by ``lang`` and ``source``, in part; every group also gets a null word.
+    """Occurrences and documents of marked words by ``lang`` and ``source``, in part; every group also gets a null digest.
 
-    ``first`` tells one of the rows of each word and language, so that its text is compared once.
+    Of a word's rows in a language only one has its text, unless ``spell_all``.
     """
     def marked(lang: str, words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
         digests, places = _digests(lang, words, digest)
@@ -94,18 +94,21 @@ def _count_words(marks: np.ndarray, digest: Callable[[bytes], int]
             return sum(len(occurrences) for occurrences, _ in counts.values())
 
         def passed_on() -> Iterator[pa.RecordBatch]:
-            spelled: set[tuple[str, bytes]] = set()
+            spelled: dict[str, set[bytes]] = {}
+            names = ["lang", "source", "digest", "term", "occurrences", "documents"]
             for (lang, source), (occurrences, documents) in counts.items():
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([lang]), pa.array([source]), pa.array([None], pa.int64()), pa.array([None], pa.string()),
+                    pa.array([0]), pa.array([0])], names)
                 words, digests = marked(lang, [*occurrences])
-                first = [(lang, word) not in spelled for word in words]
-                spelled.update((lang, word) for word in words)
+                known = spelled.setdefault(lang, set())
+                texts = words if spell_all else [None if word in known else word for word in words]
+                known.update(words)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * (len(words) + 1)), pa.array([source] * (len(words) + 1)),
-                    pa.array([None, *digests.tolist()], pa.int64()),
-                    pa.array([None, *words], pa.binary()).cast(pa.string()), pa.array([False, *first]),
-                    pa.array([0, *map(occurrences.__getitem__, words)], pa.int64()),
-                    pa.array([0, *map(documents.__getitem__, words)], pa.int64())],
-                    ["lang", "source", "digest", "term", "first", "occurrences", "documents"])
+                    pa.repeat(lang, len(words)), pa.repeat(source, len(words)), pa.array(digests),
+                    pa.array(texts, pa.binary()).cast(pa.string()),
+                    *(pa.array(np.fromiter(map(c.__getitem__, words), np.int64, len(words))) for c in (occurrences, documents))],
+                    names)
             counts.clear()
 
         held = 0
@@ -158,11 +161,11 @@ def compare_sources(documents: DataFrame, min_documents: int = 30, top_terms: in
     """
     scratch = Scratch(documents.sparkSession, "divergence")
     texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    parts = scratch.store("parts", texts.mapInArrow(
-        _count_words(_marks(texts, min_documents, digest), digest),
-        "lang string, source string, digest long, term string, first boolean, occurrences long, documents long"))
-    words = parts.filter("term IS NOT NULL")
-    spelled = words.filter("first").groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
+    marks = _marks(texts, min_documents, digest)
+    schema = "lang string, source string, digest long, term string, occurrences long, documents long"
+    parts = scratch.store("parts", texts.mapInArrow(_count_words(marks, digest), schema))
+    words = parts.filter("digest IS NOT NULL")
+    spelled = words.filter("term IS NOT NULL").select("lang", "digest", "term").distinct().groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
     spelled = scratch.store("spelled", spelled)
     # Stored, so that the planner sees how few there are and sends them to the counts.
     shared = scratch.store("shared", spelled.filter("low <> high").select("lang", "digest"))
@@ -171,9 +174,13 @@ def compare_sources(documents: DataFrame, min_documents: int = 30, top_terms: in
     key, totals = ["lang", "digest", "split"], [F.sum("occurrences").alias("count"), F.sum("documents").alias("documents")]
     by_digest = words.groupBy("lang", "digest", "source").agg(*totals).join(shared, ["lang", "digest"], "left_anti") \
         .withColumn("split", F.lit(None).cast("string"))
-    by_term = words.join(shared, ["lang", "digest"], "left_semi") \
-        .groupBy("lang", "digest", "source", F.col("term").alias("split")).agg(*totals)
-    terms = by_digest.unionByName(by_term).groupBy(*key).agg(
+    counted = by_digest
+    if not shared.isEmpty():  # hardly ever: then the texts are read once more
+        by_term = texts.mapInArrow(_count_words(marks, digest, spell_all=True), schema) \
+            .join(shared, ["lang", "digest"], "left_semi") \
+            .groupBy("lang", "digest", "source", F.col("term").alias("split")).agg(*totals)
+        counted = by_digest.unionByName(by_term)
+    terms = counted.groupBy(*key).agg(
         F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts"),
         F.sum("count").alias("lang_count"), F.sum("documents").alias("documents")) \
         .filter(F.col("documents") >= min_documents).drop("documents")
