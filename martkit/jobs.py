@@ -28,6 +28,7 @@ from martkit.functions.columns import (
 from martkit.functions.columns import cents_to_units as cents_expr
 from martkit.operators import history as H
 from martkit.operators import quality as Q
+from martkit.operators.repair import changed_versions, repair_intervals
 from martkit.plans import channels as C
 from martkit.plans import feed as FD
 from martkit.plans import files as FL
@@ -40,6 +41,7 @@ from martkit.plans.daily import DailyRuns
 from martkit.plans.people import merge_customers
 from martkit.plans.refresh import LAYERS, Warehouse, WarehouseSources
 from martkit.plans.snapshot import CUSTOMER_COLUMNS, TRACKED, HistoryStore, replay_extracts
+from martkit.plans.snapshot import withdraw_extract as without_extract
 from martkit.plans.staging import stg_customers as stage_customers
 from martkit.plans.staging import stg_orders as stage_orders
 from martkit.session import new_work_dir
@@ -261,6 +263,26 @@ def prune_history_runs(spark: SparkSession, root: str, keep: int = 3) -> DataFra
     return reduce(DataFrame.unionByName, kept, history.read().limit(0).select(F.lit(None).cast("date").alias("run_date"), "*"))
 
 
+def repair_history(spark: SparkSession, root: str) -> DataFrame:
+    """An older customer history without overlaps and side-by-side open versions; lookups as of any instant stay.
+
+    The versions that were cut, split or removed are stored beside it as ``changed_versions``.
+    """
+    store = _work_store(spark, "repair_history")
+    before = store.replace("legacy_history", read_source(spark, root, "legacy_history"))
+    after = store.replace("legacy_history", repair_intervals(before, "customer_id"))
+    store.write("changed_versions", changed_versions(before, after, "customer_id"))
+    return after
+
+
+def withdraw_extract(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 12, 28)) -> DataFrame:
+    """The customer history without the effects of a faulty extract; the history mart is published from it."""
+    history = _replayed_history(spark, root, "withdraw_extract")
+    corrected = without_extract(history, _extracts(spark, root), day)
+    history.store.write("dim_customers_history", M.dim_customers_history(corrected.read()), sort_by=["customer_id", "valid_from"])
+    return corrected.read()
+
+
 def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     """People behind the customer ids: ids that ever shared an e-mail address, with their orders together."""
     tables = [read_source(spark, root, n) for n in ("raw_customers", "customer_extracts", "customer_history")]

@@ -221,3 +221,23 @@ def replay_extracts(history: HistoryStore, extracts: DataFrame,
         history.apply(extracts.where(F.col(date_column) == F.lit(day)), run_ts)
         applied.append(day)
     return applied
+
+
+def withdraw_extract(history: HistoryStore, extracts: DataFrame, day: dt.date, date_column: str = "extract_date") -> HistoryStore:
+    """The history as if the extract of ``day`` had never been applied, stored beside the old one.
+
+    Starts from the history before that day and applies the later extracts again, so earlier runs aren't
+    repeated.  The old history stays as it was.  The day is kept in ``withdrawn_extracts``; a call for another day
+    leaves out all days withdrawn before.
+    """
+    store, spark = history.store, extracts.sparkSession
+    tag = day.strftime("%Y%m%d")
+    store.append("withdrawn_extracts", spark.createDataFrame([(day,)], f"{date_column} date"), tag)
+    corrected = HistoryStore(store, f"{history.name}_without_{tag}", history.key, history.columns, history.tracked)
+    if not corrected.exists():
+        before = [run for run in history._runs() if run.tag < run_tag(dt.datetime.combine(day, dt.time()))]
+        corrected.initialize(history._read_after(before))
+    first = F.col(date_column) >= F.lit(day)
+    withdrawn = store.read_parts("withdrawn_extracts", spark.createDataFrame([], f"{date_column} date").schema)
+    replay_extracts(corrected, extracts.where(first).join(F.broadcast(withdrawn), date_column, "left_anti"), date_column)
+    return corrected

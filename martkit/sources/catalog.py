@@ -47,6 +47,11 @@ SOURCES: dict[str, T.StructType] = {
         ("valid_from", T.TimestampNTZType()),
         ("valid_to", T.TimestampNTZType()),
     ),
+    "legacy_history": _schema(
+        *CUSTOMER_COLUMNS,
+        ("valid_from", T.TimestampNTZType()),
+        ("valid_to", T.TimestampNTZType()),
+    ),
     "customer_updates": _schema(
         ("update_id", T.LongType()),
         ("updated_at", T.TimestampNTZType()),

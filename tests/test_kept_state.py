@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit import jobs
 from martkit.functions import json as J
+from martkit.operators.repair import changed_versions, repair_intervals
 from martkit.plans import clean, daily
 from martkit.plans.people import merge_customers, resolve_people
 from martkit.plans.refresh import Warehouse
@@ -142,6 +143,26 @@ def test_retained_runs_stay_readable(spark, data_dir, tmp_path):
     assert HistoryStore(TableStore(spark, str(tmp_path / "pruned"))).prune(1)[0] == []
 
 
+def test_a_withdrawn_extract_leaves_no_trace(spark, data_dir, tmp_path):
+    root, day = str(data_dir / "sf0.001"), D(2024, 12, 28)
+    expected = HistoryStore(TableStore(spark, str(tmp_path)))
+    expected.initialize(read_source(spark, root, "customer_history"))
+    replay_extracts(expected, read_source(spark, root, "customer_extracts").where(F.col("extract_date") != F.lit(day)))
+    assert spark_rows(jobs.withdraw_extract(spark, root, day)) == spark_rows(expected.read())
+
+
+def test_repaired_history_says_the_same(spark):
+    spans = [(1, 5, None), (1, 7, 8), (1, 9, 9), (2, 1, 5), (2, 3, 4), (2, 4, 9), (3, 1, None), (3, 2, None), (4, 1, 2), (4, 4, 5), (5, 6, 3)]
+    rows = [(*customer(k, f"{k}-{a}"), TS(2024, 1, a), b and TS(2024, 1, b)) for k, a, b in spans]
+    fixed = repair_intervals(frame(spark, "legacy_history", rows), "customer_id")
+    found = sorted((r.email, r.valid_from.day, r.valid_to and r.valid_to.day) for r in fixed.collect())
+    assert found == [("1-5", 5, 7), ("1-5", 8, None), ("1-7", 7, 8), ("2-1", 1, 3), ("2-3", 3, 4), ("2-4", 4, 9), ("3-1", 1, 2),
+                     ("3-2", 2, None), ("4-1", 1, 2), ("4-4", 4, 5)]
+    assert spark_rows(repair_intervals(fixed, "customer_id")) == spark_rows(fixed)
+    changed = changed_versions(frame(spark, "legacy_history", rows), fixed, "customer_id").collect()
+    assert {(r.email, r.stretches) for r in changed} == {("1-5", 2), ("1-9", 0), ("2-1", 1), ("3-1", 1), ("5-6", 0)}
+
+
 # -- clean marts ------------------------------------------------------------
 
 def test_rows_that_break_rules_are_set_aside_together(spark, tmp_path):
