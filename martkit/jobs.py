@@ -38,6 +38,7 @@ from martkit.plans import refresh as R
 from martkit.plans.checks import WAREHOUSE_CHECKS
 from martkit.plans.clean import publish_clean_marts as publish_clean
 from martkit.plans.daily import DailyRuns
+from martkit.plans.deliveries import load_deliveries
 from martkit.plans.people import merge_customers
 from martkit.plans.refresh import LAYERS, Warehouse, WarehouseSources
 from martkit.plans.snapshot import CUSTOMER_COLUMNS, TRACKED, HistoryStore, replay_extracts
@@ -492,6 +493,12 @@ def bulk_load_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _load_landed(spark, root, "bulk_load_rejects")[1]
 
 
+def load_complete_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows of partner files: the newest complete delivery of each file, corrections included."""
+    return load_deliveries(_work_store(spark, "load_complete_deliveries"), read_source(spark, root, "delivery_manifests"),
+                           read_source(spark, root, "delivery_lines"))
+
+
 # -- continuous jobs --------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, label: str) -> tuple[TableStore, str]:

@@ -74,6 +74,18 @@ SOURCES: dict[str, T.StructType] = {
         ("source", T.StringType()),
         ("body", T.StringType()),
     ),
+    "delivery_manifests": _schema(
+        ("delivery_id", T.LongType()),
+        ("file_name", T.StringType()),
+        ("line_count", T.LongType()),
+        ("sent_at", T.TimestampNTZType()),
+    ),
+    "delivery_lines": _schema(
+        ("delivery_id", T.LongType()),
+        ("line_no", T.IntegerType()),
+        ("received_at", T.TimestampNTZType()),
+        ("line", T.StringType()),
+    ),
     "landed_files": _schema(
         ("file_name", T.StringType()),
         ("arrived_at", T.TimestampNTZType()),

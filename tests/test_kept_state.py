@@ -10,6 +10,7 @@ from martkit import jobs
 from martkit.functions import json as J
 from martkit.operators.repair import changed_versions, repair_intervals
 from martkit.plans import clean, daily
+from martkit.plans.deliveries import load_deliveries
 from martkit.plans.people import merge_customers, resolve_people
 from martkit.plans.refresh import Warehouse
 from martkit.plans.snapshot import HistoryStore, replay_extracts
@@ -210,6 +211,28 @@ def test_channels_add_up_and_redelivery_changes_nothing(spark, tmp_path):
         assert {tuple(r) for r in found} == expected
 
 
+# -- deliveries in parts ----------------------------------------------------
+
+def test_only_the_newest_complete_delivery_of_a_file_counts(spark, tmp_path):
+    day, head = lambda h: TS(2024, 12, 1, h), "order_id,customer_id,amount,status,order_date"
+    def row(order, amount="1.00"):
+        return f"{order},1,{amount},pendente,2024-12-01"
+
+    manifests = [(1, "a.csv", 3, day(1)), (2, "a.csv", 2, day(2)), (3, "a.csv", 9, day(3)), (4, "b.csv", 2, day(1)),
+                 (5, "b.csv", 0, day(2)), (6, "c.csv", 2, day(1)), (7, "c.csv", 2, day(1)), (9, "d.csv", 2, day(1))]
+    lines = [(1, 1, day(1), head), (1, 2, day(1), row(1)), (1, 3, day(1), row(2)), (2, 2, day(5), row(1, "7.00")),
+             (2, 2, day(4), "1,1,7"), (2, 1, day(6), head), (3, 1, day(3), head), (4, 1, day(1), head), (4, 2, day(1), row(3)),
+             (6, 1, day(1), head), (6, 2, day(1), row(4)), (7, 1, day(1), head), (7, 2, day(1), row(5)), (8, 1, day(1), row(6)),
+             (9, 1, day(1), head), (9, 2, day(1), "x,1,1.00,pendente,2024-12-01")]
+    store = TableStore(spark, str(tmp_path))
+    found = load_deliveries(store, frame(spark, "delivery_manifests", manifests), frame(spark, "delivery_lines", lines))
+    assert {(r.order_id, r.amount, r.delivery_id) for r in found.collect()} == {(1, dec("7.00"), 2), (5, dec("1.00"), 7)}
+    states = {r.delivery_id: r.state for r in store.read("deliveries").collect()}
+    assert states == {1: "replaced", 2: "current", 3: "incomplete", 4: "replaced", 5: "withdrawn", 6: "replaced", 7: "current",
+                      8: "unannounced", 9: "current"}
+    assert [(r.delivery_id, r.reason) for r in store.read("rejected_delivery_lines").collect()] == [(9, "bad_id")]
+
+
 # -- strict reading ---------------------------------------------------------
 
 @pytest.mark.parametrize("text", [
