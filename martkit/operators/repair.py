@@ -49,7 +49,6 @@ def repair_intervals(history: DataFrame, key: str) -> DataFrame:
 
     The versions of a key pass through one task in order; only those that have begun and not ended are held.
     """
-    columns, place = history.columns, {c: i for i, c in enumerate(history.columns)}
     spans = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))) \
         .select(F.col(key).alias("key"), F.col("valid_from").alias("version"), "valid_from", "valid_to")
     key_type = history.schema[key].dataType.simpleString()
@@ -79,7 +78,7 @@ def repair_intervals(history: DataFrame, key: str) -> DataFrame:
         .mapInArrow(sweep, f"key {key_type}, version timestamp_ntz, begin timestamp_ntz, end timestamp_ntz")
     joined = history.join(stretches, (F.col(key) == F.col("key")) & (F.col("valid_from") == F.col("version")))
     new = {"valid_from": F.col("begin"), "valid_to": F.col("end")}
-    return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in sorted(columns, key=place.__getitem__)])
+    return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in history.columns])
 
 
 def changed_versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
