@@ -23,6 +23,11 @@ from helpers import D, dec, frame
 TS = dt.datetime
 
 
+def bag(df):
+    """The rows of a table in an order of their own."""
+    return sorted(spark_rows(df), key=repr)
+
+
 def customer(key, email, city="Recife", name="Ana", active=True):
     return key, name, email, city, active, D(2023, 1, 1)
 
@@ -130,17 +135,17 @@ def test_retained_runs_stay_readable(spark, data_dir, tmp_path):
     history.initialize(start)
     replay_extracts(history, extracts)
     (tmp_path / "pruned/customer_snapshot/v00000099-staged").mkdir()  # an abandoned write of another process
-    before = [spark_rows(history.read_after(run)) for run in history.retained_runs(3)]
+    before = [bag(history.read_after(run)) for run in history.retained_runs(3)]
     removed, left = history.prune(3)
     assert removed and all("state=open" in path for path in removed) and [p[-15:] for p in left] == ["v00000099-staged"[-15:]]
     assert history.prune(3)[0] == []
     runs = history.retained_runs(3)
-    assert [spark_rows(history.read_after(run)) for run in runs] == before
+    assert [bag(history.read_after(run)) for run in runs] == before
     for run, rows in zip(runs, before, strict=True):
         again = HistoryStore(TableStore(spark, str(tmp_path / f"until{run.day}")))
         again.initialize(start)
         replay_extracts(again, extracts.where(F.col("extract_date") <= F.lit(run.date())))
-        assert spark_rows(again.read()) == rows
+        assert bag(again.read()) == rows
     assert HistoryStore(TableStore(spark, str(tmp_path / "pruned"))).prune(1)[0] == []
 
 
@@ -149,7 +154,7 @@ def test_a_withdrawn_extract_leaves_no_trace(spark, data_dir, tmp_path):
     expected = HistoryStore(TableStore(spark, str(tmp_path)))
     expected.initialize(read_source(spark, root, "customer_history"))
     replay_extracts(expected, read_source(spark, root, "customer_extracts").where(F.col("extract_date") != F.lit(day)))
-    assert spark_rows(jobs.withdraw_extract(spark, root, day)) == spark_rows(expected.read())
+    assert bag(jobs.withdraw_extract(spark, root, day)) == bag(expected.read())
 
 
 def test_repaired_history_says_the_same(spark):
@@ -159,7 +164,7 @@ def test_repaired_history_says_the_same(spark):
     found = sorted((r.email, r.valid_from.day, r.valid_to and r.valid_to.day) for r in fixed.collect())
     assert found == [("1-5", 5, 7), ("1-5", 8, None), ("1-7", 7, 8), ("2-1", 1, 3), ("2-3", 3, 4), ("2-4", 4, 9), ("3-1", 1, 2),
                      ("3-2", 2, None), ("4-1", 1, 2), ("4-4", 4, 5)]
-    assert spark_rows(repair_intervals(fixed, "customer_id")) == spark_rows(fixed)
+    assert bag(repair_intervals(fixed, "customer_id")) == bag(fixed)
     changed = changed_versions(frame(spark, "legacy_history", rows), fixed, "customer_id").collect()
     assert {(r.email, r.stretches) for r in changed} == {("1-5", 2), ("1-9", 0), ("2-1", 1), ("3-1", 1), ("5-6", 0)}
 
