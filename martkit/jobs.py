@@ -29,6 +29,7 @@ from martkit.functions.columns import cents_to_units as cents_expr
 from martkit.operators import history as H
 from martkit.operators import quality as Q
 from martkit.operators.repair import changed_versions, repair_intervals
+from martkit.operators.trail import apply_changes
 from martkit.plans import channels as C
 from martkit.plans import feed as FD
 from martkit.plans import files as FL
@@ -39,6 +40,7 @@ from martkit.plans.checks import WAREHOUSE_CHECKS
 from martkit.plans.clean import publish_clean_marts as publish_clean
 from martkit.plans.daily import DailyRuns
 from martkit.plans.deliveries import load_deliveries
+from martkit.plans.incremental import OrderMarts
 from martkit.plans.people import merge_customers
 from martkit.plans.refresh import LAYERS, Warehouse, WarehouseSources
 from martkit.plans.snapshot import CUSTOMER_COLUMNS, TRACKED, HistoryStore, replay_extracts
@@ -284,6 +286,15 @@ def withdraw_extract(spark: SparkSession, root: str, day: dt.date = dt.date(2024
     return corrected.read()
 
 
+def track_customer_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The replayed customer history with each point update as a version that starts at its own time."""
+    history = _replayed_history(spark, root, "track_customer_updates")
+    changes = I.timed_changes(read_source(spark, root, "customer_updates"))
+    trail = HistoryStore(history.store, "customer_trail")
+    trail.initialize(apply_changes(history.read(), changes, "customer_id", I.UPDATABLE_FIELDS, TRACKED))
+    return trail.read()
+
+
 def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     """People behind the customer ids: ids that ever shared an e-mail address, with their orders together."""
     tables = [read_source(spark, root, n) for n in ("raw_customers", "customer_extracts", "customer_history")]
@@ -623,6 +634,19 @@ def catch_up_runs(spark: SparkSession, root: str, folder: str | None = None, max
     return DailyRuns(warehouse, _raw_sources(spark, root), read_source(spark, root, "order_batches")).catch_up(max_days)
 
 
+def refresh_incremental(spark: SparkSession, root: str, folder: str | None = None, max_loads: int | None = None,
+                        ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
+    """The active-customer mart after every load of order batches, each taken in without reading stored orders again.
+
+    With the same ``folder`` a later call takes in only the loads that are new.  ``max_loads`` limits how many.
+    """
+    warehouse = Warehouse(spark, folder or new_work_dir(spark, "refresh_incremental"), ctx)
+    marts = OrderMarts(warehouse, read_source(spark, root, "raw_customers"))
+    marts.start(read_source(spark, root, "raw_orders"))
+    marts.take_in(read_source(spark, root, "order_batches"), max_loads)
+    return warehouse.store.read("dim_customers")
+
+
 def publish_clean_marts(spark: SparkSession, root: str, ctx: RunContext = REPORT_CONTEXT) -> DataFrame:
     """The order fact of the rows that pass every rule; the others are stored with the rules that they break."""
     warehouse = Warehouse(spark, new_work_dir(spark, "publish_clean_marts"), ctx)

@@ -178,6 +178,12 @@ class TableStore:
         return sorted(c[len("part-"):] for c in self._children(self.table_path(name))
                       if c.startswith("part-") and self.has_part(name, c[len("part-"):]))
 
+    def partition_paths(self, name: str, column: str) -> dict[str, str]:
+        """The folder of each value of ``column``, by which the parts of an append-only table are laid out."""
+        parts = [self.part_path(name, tag) for tag in self.part_tags(name)]
+        start = f"{column}="
+        return {c[len(start):]: f"{path}/{c}" for path in parts for c in self._children(path) if c.startswith(start)}
+
     def read_parts(self, name: str, schema, before: str | None = None) -> DataFrame:
         """All committed parts of an append-only table (only tags below ``before``)."""
         tags = [t for t in self.part_tags(name) if before is None or t < before]
