@@ -40,6 +40,7 @@ from martkit.plans.checks import WAREHOUSE_CHECKS
 from martkit.plans.clean import publish_clean_marts as publish_clean
 from martkit.plans.daily import DailyRuns
 from martkit.plans.deliveries import load_deliveries
+from martkit.plans.erasure import erase_customers
 from martkit.plans.incremental import OrderMarts
 from martkit.plans.people import merge_customers
 from martkit.plans.refresh import LAYERS, Warehouse, WarehouseSources
@@ -301,6 +302,13 @@ def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     return merge_customers(tables, read_source(spark, root, "raw_orders"))
 
 
+def erase_customer_data(spark: SparkSession, root: str) -> DataFrame:
+    """Names and e-mail addresses of customers who asked for it removed from all tables; where they were found."""
+    names = ("raw_customers", "customer_extracts", "customer_history", "legacy_history", "customer_updates", "order_payloads")
+    return erase_customers(_work_store(spark, "erase_customer_data"), {n: read_source(spark, root, n) for n in names},
+                           read_source(spark, root, "erasure_requests"))
+
+
 def dim_customers_history(spark: SparkSession, root: str) -> DataFrame:
     """History mart over the replayed snapshot, stored sorted by customer and start."""
     history = _replayed_history(spark, root, "dim_customers_history")

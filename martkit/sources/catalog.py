@@ -59,6 +59,11 @@ SOURCES: dict[str, T.StructType] = {
         ("field", T.StringType()),
         ("new_value", T.StringType()),
     ),
+    "erasure_requests": _schema(
+        ("request_id", T.LongType()),
+        ("requested_at", T.TimestampNTZType()),
+        ("customer_id", T.LongType()),
+    ),
     "order_batches": _schema(
         ("batch_id", T.LongType()),
         ("batch_date", T.DateType()),
