@@ -137,20 +137,17 @@ def merge_orders(orders: DataFrame, payloads: DataFrame) -> DataFrame:
         F.col("order_id").alias("_oid"), F.col("status").alias("_status"),
         F.col("amount").alias("_amount"), F.col("customer_id").alias("_cid"),
         "first_event_time")
-    updated = (orders.join(state, F.col("order_id") == F.col("_oid"), "left")
-               .select("order_id", "customer_id",
-                       F.when(F.col("_oid").isNotNull() & F.col("_amount").isNotNull(),
-                              F.col("_amount")).otherwise(F.col("amount")).alias("amount"),
-                       F.when(F.col("_oid").isNotNull(), F.col("_status"))
-                       .otherwise(F.col("status")).alias("status"),
-                       "order_date"))
-    present = orders.select(F.col("order_id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
-    new = (state.join(present, F.col("_oid") == F.col("_pid"), "left_anti")
-           .select(F.col("_oid").alias("order_id"), F.col("_cid").alias("customer_id"),
-                   F.col("_amount").alias("amount"), F.col("_status").alias("status"),
-                   F.to_date("first_event_time").alias("order_date")))
+    # One pass over both: the states of a task are held in a hash table and its orders streamed past, unsorted.
+    merged = orders.join(state.hint("shuffle_hash"), F.col("order_id") == F.col("_oid"), "full")
+    known, new = F.col("_oid").isNotNull(), F.col("_oid").isNotNull() & F.col("order_id").isNull()
+    merged = merged.select(
+        F.coalesce("order_id", "_oid").alias("order_id"),
+        F.when(new, F.col("_cid")).otherwise(F.col("customer_id")).alias("customer_id"),
+        F.coalesce("_amount", "amount").alias("amount"),
+        F.when(known, F.col("_status")).otherwise(F.col("status")).alias("status"),
+        F.when(new, F.to_date("first_event_time")).otherwise(F.col("order_date")).alias("order_date"))
     schema = SOURCES["raw_orders"]
-    return updated.unionByName(new).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return merged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def daily_amounts(events: DataFrame) -> DataFrame:
