@@ -37,11 +37,13 @@ def order_detail(stg_orders: DataFrame, stg_customers: DataFrame, ctx: RunContex
     """Each staged order with its customer's name and city and its age in days.
 
     Left join: an order matching k customer rows appears k times, an orphan
-    or NULL-customer order once with NULL attributes.
+    or NULL-customer order once with NULL attributes.  The customers of a task are
+    held in a hash table and its orders streamed past, so the orders of a very busy
+    customer are never sorted.
     """
     customers = stg_customers.select(
         F.col("customer_id").alias("_cid"), F.col("name").alias("customer_name"), "city")
-    joined = stg_orders.join(customers, F.col("customer_id") == F.col("_cid"), "left")
+    joined = stg_orders.join(customers.hint("shuffle_hash"), F.col("customer_id") == F.col("_cid"), "left")
     return joined.select(
         "order_id", "customer_id", "customer_name", "city", "status", "amount", "order_date",
         days_since("order_date", ctx.run_date).alias("days_since_order"),

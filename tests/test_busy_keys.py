@@ -2,7 +2,10 @@
 
 from helpers import TS, D, dec, frame
 
+from martkit.context import RunContext
 from martkit.plans.feed import merge_orders
+from martkit.plans.marts import order_detail
+from martkit.plans.staging import stg_customers, stg_orders
 
 
 def plan(df):
@@ -20,3 +23,12 @@ def test_merge_in_one_pass_without_sorting(spark):
     assert sorted(map(tuple, merged.collect()), key=str) == sorted([
         (1, 7, dec("1.00"), "new", None), (1, 8, None, "new", None), (None, 9, dec("2.00"), "old", None),
         (2, None, None, None, None), (3, 5, dec("3.50"), None, D(2024, 3, 2))], key=str)
+
+
+def test_order_details_do_not_sort(spark):
+    ctx = RunContext.at("2025-01-01")
+    customers = frame(spark, "raw_customers", [(7, "Ana", "a@example.com", "Natal", True, None)])
+    orders = frame(spark, "raw_orders", [(i, 7, dec("1.00"), "x", D(2024, 1, 1)) for i in range(50)])
+    detail = order_detail(stg_orders(orders, ctx), stg_customers(customers, ctx), ctx)
+    assert "SortMergeJoin" not in plan(detail)
+    assert {r.customer_name for r in detail.collect()} == {"ANA"}
