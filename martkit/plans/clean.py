@@ -44,10 +44,14 @@ def judge_customers(customers: DataFrame) -> DataFrame:
 
 
 def judge_orders(orders: DataFrame, clean_customers: DataFrame) -> DataFrame:
-    """Different order rows with the rules that each breaks; ``clean_customers`` holds each id once."""
-    rows = orders.dropDuplicates()
-    known = clean_customers.select(F.col("customer_id").alias("_known"))
-    judged = rows.join(_repeated(rows, F.col("order_id"), "_id"), F.col("order_id") == F.col("_id"), "left") \
+    """Different order rows with the rules that each breaks; ``clean_customers`` holds each id once.
+
+    The orders are dealt out by id once, which serves to find equal rows, repeated ids and the rows that hold them.
+    """
+    rows = orders.repartition("order_id").dropDuplicates()
+    known = clean_customers.select(F.col("customer_id").alias("_known")).hint("shuffle_hash")
+    repeated = _repeated(rows, F.col("order_id"), "_id").hint("shuffle_hash")
+    judged = rows.join(repeated, F.col("order_id") == F.col("_id"), "left") \
         .join(known, F.col("customer_id") == F.col("_known"), "left")
     return _with_rules(judged, {
         **{f"missing_{c}": F.col(c).isNull() for c in ("order_id", "customer_id", "amount")},

@@ -3,6 +3,7 @@
 from helpers import TS, D, dec, frame
 
 from martkit.context import RunContext
+from martkit.plans.clean import judge_orders
 from martkit.plans.feed import merge_orders
 from martkit.plans.marts import order_detail
 from martkit.plans.staging import stg_customers, stg_orders
@@ -32,3 +33,13 @@ def test_order_details_do_not_sort(spark):
     detail = order_detail(stg_orders(orders, ctx), stg_customers(customers, ctx), ctx)
     assert "SortMergeJoin" not in plan(detail)
     assert {r.customer_name for r in detail.collect()} == {"ANA"}
+
+
+def test_judged_orders_are_dealt_out_by_id_once(spark):
+    customers = frame(spark, "raw_customers", [(7, "Ana", "a@example.com", "Natal", True, None)])
+    orders = frame(spark, "raw_orders", [(i, 7, dec("1.00"), "x", D(2024, 1, i)) for i in (1, 1, 2, 3)]
+                   + [(3, 7, dec("2.00"), "x", None)])
+    judged = judge_orders(orders, customers)
+    assert "SortMergeJoin" not in plan(judged) and plan(judged).count("Exchange hashpartitioning(order_id") <= 2
+    assert sorted((r.order_id, r.rules) for r in judged.collect()) == [
+        (1, []), (2, []), (3, ["repeated_order_id"]), (3, ["repeated_order_id"])]
