@@ -3,8 +3,8 @@
 Each check returns the violating rows (or values) as a DataFrame and passes
 when that DataFrame is empty.  ``run_checks`` runs a whole suite and reports
 one failure count per check; it folds all row-level checks of a model into a
-single aggregate and all uniqueness checks of a model into a single shuffle,
-so a suite of twenty checks costs a handful of scans rather than twenty jobs.
+single aggregate, so a suite of twenty checks costs a handful of scans rather
+than twenty jobs.
 """
 
 from __future__ import annotations
@@ -106,16 +106,11 @@ def _row_level_counts(model: str, df: DataFrame, checks: list[Check]) -> DataFra
             .select(F.lit(model).alias("model"), "check", "column_name", "failures"))
 
 
-def _unique_counts(model: str, df: DataFrame, checks: list[Check]) -> DataFrame:
-    """All uniqueness checks of one model in one shuffle: unpivot, then count repeats."""
-    pairs = F.array(*[F.struct(F.lit(c.column).alias("column_name"),
-                               F.col(c.column).cast("string").alias("value")) for c in checks])
-    repeated = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1))
-    return (repeated.groupBy("column_name").agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit(model).alias("model"), F.lit("unique").alias("check"),
-                    "column_name", "failures"))
+def _unique_counts(model: str, df: DataFrame, c: Check) -> DataFrame:
+    """Values held by several rows; they are grouped as they are, which takes half the memory of their texts."""
+    return check_unique(df, c.column).agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(model).alias("model"), F.lit(c.label).alias("check"),
+        F.lit(c.column).alias("column_name"), "failures")
 
 
 def _accepted_counts(model: str, df: DataFrame, c: Check) -> DataFrame:
@@ -155,17 +150,16 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame],
     for model, df in models.items():
         mine = [c for c in checks if c.model == model]
         row_level = [c for c in mine if c.kind in ("not_null", "expression")]
-        unique = [c for c in mine if c.kind == "unique"]
         if row_level:
             parts.append(_row_level_counts(model, df, row_level))
-        if unique:
-            parts.append(_unique_counts(model, df, unique))
         for c in mine:
-            if c.kind == "accepted_values":
+            if c.kind == "unique":
+                parts.append(_unique_counts(model, df, c))
+            elif c.kind == "accepted_values":
                 parts.append(_accepted_counts(model, df, c))
             elif c.kind == "relationships":
                 parts.append(_relationship_counts(model, df, models[c.parent], c))
-            elif c.kind not in ("not_null", "expression", "unique"):
+            elif c.kind not in ("not_null", "expression"):
                 raise ValueError(f"unknown check kind {c.kind!r}")
     spec = spark.createDataFrame(
         [(c.model, c.label, c.column, i) for i, c in enumerate(checks)],

@@ -3,6 +3,7 @@
 from helpers import TS, D, dec, frame
 
 from martkit.context import RunContext
+from martkit.operators.quality import Check, run_checks
 from martkit.plans.clean import judge_orders
 from martkit.plans.feed import merge_orders
 from martkit.plans.marts import order_detail
@@ -43,3 +44,9 @@ def test_judged_orders_are_dealt_out_by_id_once(spark):
     assert "SortMergeJoin" not in plan(judged) and plan(judged).count("Exchange hashpartitioning(order_id") <= 2
     assert sorted((r.order_id, r.rules) for r in judged.collect()) == [
         (1, []), (2, []), (3, ["repeated_order_id"]), (3, ["repeated_order_id"])]
+
+
+def test_unique_values_are_not_counted_as_text(spark):
+    orders = frame(spark, "raw_orders", [(i, None, None, None, None) for i in (1, 1, 2, 3, 3, 3, None, None)])
+    report = run_checks(spark, {"orders": orders}, [Check("orders", "unique", "order_id")])
+    assert "cast(order_id" not in plan(report) and report.first()["failures"] == 2
