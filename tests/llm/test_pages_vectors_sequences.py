@@ -90,6 +90,19 @@ def test_searches_widen_until_they_find_the_nearest(spark):
     assert len(exact & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(exact)
 
 
+def test_what_a_short_search_misses_is_found_by_blocks(spark):
+    # vectors without any structure, which a graph hardly helps to find
+    rows = np.random.default_rng(3).standard_normal((900, 48))
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    short = neighbours.Settings(neighbours=3, orderings=1, rounds=1, breadth=6, entries=5, query_block=7, node_block=200)
+    found = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, settings=short).collect()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    for query in range(0, 900, 50):
+        near = unit @ unit[query]
+        near[query] = -2
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == list(np.argsort(-near)[:5])
+
+
 def test_words_encode_as_whole_texts_do():
     from tokenizers import Tokenizer
 
