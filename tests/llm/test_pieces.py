@@ -39,6 +39,14 @@ def test_ids_and_texts_are_those_of_the_library(library):
         assert encoder.decode(array("I", ids).tobytes()) == library.decode(ids), text
 
 
+def test_plain_runs_are_merged_without_a_search(library, monkeypatch):
+    encoder, rng = PieceEncoder(MODEL), random.Random(10)
+    monkeypatch.setattr(encoder, "_search", lambda run, taken: pytest.fail(run))
+    for longest in (9, 9, 9, 3000):
+        text = " ".join("".join(rng.choices("aeinorstéü日,.", k=rng.randrange(1, longest))) for _ in range(500))
+        assert array("I", encoder.encode(text)).tolist() == [library.bos_id(), *library.encode(text), library.eos_id()]
+
+
 def test_any_ids_are_decoded(library):
     encoder, rng = PieceEncoder(MODEL), random.Random(9)
     for _ in range(5000):
