@@ -1,6 +1,7 @@
 """Pages, vectors, packing and sharding.  All inputs are made up for the tests."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -111,6 +112,25 @@ def test_words_encode_as_whole_texts_do():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_made_up_words_encode_as_the_tokenizer_does_in_bounded_memory(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "_KNOWN_WORDS", 20_000)
+    whole, encoder, rng = Tokenizer.from_file(TOKENIZER), packing.WordEncoder(TOKENIZER), np.random.default_rng(3)
+    letters, held = np.array(list("aeinorstthéüß")), []
+    tracemalloc.start()
+    for i in range(16):
+        words = ["".join(w) for w in rng.choice(letters, (5000, 9))]
+        text = " ".join([*words, *(w * 9 + "!?," for w in words[:50])])
+        ids = encoder.encode(text)
+        if i < 2:
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        del words, text, ids
+        held.append(tracemalloc.get_traced_memory()[0])
+    tracemalloc.stop()
+    assert max(held[8:]) < 1.1 * max(held[:8])
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     texts = [(i, "word " * (i * 7 % 900)) for i in range(300)] + [(None, None)]
     encoded = spark.createDataFrame(texts, "doc_id long, text string") \
