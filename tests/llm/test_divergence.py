@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from xxhash import xxh64_intdigest
 
+from martkit.llm import divergence
 from martkit.llm.divergence import compare_sources
 
 SCHEMA = "count long, lang string, source string, text string, split string"
@@ -56,3 +57,19 @@ def test_shares_are_exact_even_if_digests_clash(spark, digest):
 
 def test_no_documents(spark):
     assert compare_sources(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_word_is_counted_in_few_tasks_for_each_source(spark, monkeypatch):
+    stored = {}
+
+    class Noted(divergence.Scratch):
+        def store(self, name, df):
+            stored[name] = super().store(name, df)
+            return stored[name]
+
+    monkeypatch.setattr(divergence, "Scratch", Noted)
+    rows = [(i, "en", f"s{i % 5}", "one two three", None) for i in range(4000)]
+    mixed = spark.createDataFrame(rows, SCHEMA).repartition(40)
+    assert compare_sources(mixed).count() == 5 * 4
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert stored["parts"].filter("digest IS NOT NULL").count() <= 3 * (5 + tasks) < 3 * 5 * 40
