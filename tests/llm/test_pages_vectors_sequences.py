@@ -4,6 +4,7 @@ import os
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,19 @@ def test_words_encode_as_whole_texts_do():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_many_texts_are_encoded_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    whole, encoder, seen = Tokenizer.from_file(TOKENIZER), packing.WordEncoder(TOKENIZER), []
+    encode = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: seen.extend(words.to_pylist()) or encode(words))
+    rows = ["One two, it's", None, "two,\nÉTÉ  one", "", "<|endoftext|>a <|EndOfText|>", *["one TWO,"] * 50]
+    found = encoder.encode_all(pa.array(["left out", *rows])[1:]).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] \
+        == [whole.encode(text or "", add_special_tokens=False).ids for text in rows]
+    assert seen.count("one") == seen.count("two,") == 1 and "left" not in seen
+
+
 def test_made_up_words_encode_as_the_tokenizer_does_in_bounded_memory(monkeypatch):
     from tokenizers import Tokenizer
 
