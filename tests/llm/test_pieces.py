@@ -4,6 +4,7 @@ import os
 import random
 from array import array
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -63,3 +64,12 @@ def test_whole_columns(spark, library):
         assert array("I", bytes(ids)).tolist() == [1, *library.encode(rows[i][1] or ""), 2]
         assert text == (rows[i][1] or "")
     assert table.filter("false").select(piece_ids(F.col("text"), MODEL)).collect() == []
+
+
+def test_words_of_many_texts_are_merged_once(library, monkeypatch):
+    encoder, merge, merged = PieceEncoder(MODEL), PieceEncoder._merge, []
+    monkeypatch.setattr(encoder, "_merge", lambda runs: merged.extend(runs.to_pylist()) or merge(encoder, runs))
+    rows = ["one two", None, "two  one two", "", "two 漢𝔘 one", *["one two"] * 50]
+    found = encoder.encode_all(pa.array(["left out", *rows])[1:]).to_pylist()
+    assert [array("I", ids).tolist() for ids in found] == [library.encode(text or "") for text in rows]
+    assert merged.count("▁one") == merged.count("▁two") == 1 and "▁left" not in merged
